@@ -88,5 +88,5 @@ def rows_at_extremes(df: DataFrame, column: str, tag: str = "extreme") -> DataFr
     mx = stats.select("mx").scalar()
     mn = stats.select("mn").scalar()
     c = F.col(column)
-    tags = F.filter(F.array(F.when(c == mx, F.lit("max")), F.when(c == mn, F.lit("min"))), lambda t: t.isNotNull())
-    return df.where((c == mx) | (c == mn)).withColumn(tag, F.explode(tags))
+    tags = F.array(F.when(c == mx, F.lit("max")), F.when(c == mn, F.lit("min")))
+    return df.where((c == mx) | (c == mn)).withColumn(tag, F.explode(tags)).where(F.col(tag).isNotNull())

@@ -10,7 +10,9 @@ from carwash.functions import presets
 
 
 def sql_str(s: str) -> str:
-    return "'" + s.replace("'", "''") + "'"
+    """A SQL string literal; U+FFFD is spelled ``chr(65533)`` so the SQL text stays plain."""
+    parts = ["'" + p.replace("'", "''") + "'" for p in s.split(presets.REPLACEMENT_CHAR)]
+    return "(" + " || chr(65533) || ".join(parts) + ")" if len(parts) > 1 else parts[0]
 
 
 def sql_list(values) -> str:

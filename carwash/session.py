@@ -16,12 +16,18 @@ DATABASE = "carlake"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, read from the session.
+
+    Without one, the catalog's warehouse folder is used: managed tables live there already, so it
+    is reachable by every executor.
+    """
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not base:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or carwash.lake.dir) to a folder every executor can reach"
-        )
+        raise RuntimeError("No shared folder: set spark.checkpoint.dir or carwash.lake.dir")
     return base.rstrip("/")
 
 
