@@ -54,10 +54,10 @@ _STATUS_EXPR = S.nested_replace(
     f"replace(lower(trim(situationfamiliale, ' ')), {S.FFFD}, 'e')", presets.FAMILY_STATUS_SYNONYMS
 )
 _STATUS_KNOWN = "situationfamiliale IS NOT NULL AND trim(situationfamiliale, ' ') NOT IN ('', '?', 'n/d')"
-_SEX_EXPR = S.nested_replace("sexe", presets.SEX_SYNONYMS)
-_SEX_KNOWN = "sexe IS NOT NULL AND trim(sexe, ' ') <> '' AND trim(sexe, ' ') <> 'N/D' AND NOT contains(sexe, '?')"
+SEX_CANONICAL_SQL = S.nested_replace("sexe", presets.SEX_SYNONYMS)
+SEX_KNOWN_SQL = "sexe IS NOT NULL AND trim(sexe, ' ') <> '' AND trim(sexe, ' ') <> 'N/D' AND NOT contains(sexe, '?')"
 _NORM_STATUS = f"SELECT * REPLACE ({_STATUS_EXPR} AS situationfamiliale) FROM ({_WITH_PLATES})"
-_NORM_SEX = f"SELECT * REPLACE ({_SEX_EXPR} AS sexe) FROM ({_WITH_PLATES})"
+_NORM_SEX = f"SELECT * REPLACE ({SEX_CANONICAL_SQL} AS sexe) FROM ({_WITH_PLATES})"
 DEDUPE_SQL_TEMPLATE = """SELECT upper(trim(immatriculation, ' ')) AS immatriculation, age, sexe, taux, situationfamiliale, nbenfantacharge, deuxiemevoiture
 FROM ({src})
 QUALIFY row_number() OVER (PARTITION BY upper(trim(immatriculation, ' '))
@@ -83,7 +83,7 @@ def normalize_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_sex(with_plates(buyers(spark, data_dir)))
 
 
-NORMALIZE_SEX_SQL = f"SELECT * FROM ({_NORM_SEX}) WHERE {_SEX_KNOWN}"
+NORMALIZE_SEX_SQL = f"SELECT * FROM ({_NORM_SEX}) WHERE {SEX_KNOWN_SQL}"
 
 
 def impute_age_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +325,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NORM_BOTH = f"""SELECT * REPLACE ({_STATUS_EXPR} AS situationfamiliale) FROM (
-  SELECT * FROM ({_NORM_SEX}) WHERE {_SEX_KNOWN})"""
+  SELECT * FROM ({_NORM_SEX}) WHERE {SEX_KNOWN_SQL})"""
 _NORM_BOTH_KNOWN = f"SELECT * FROM ({_NORM_BOTH}) WHERE {_STATUS_KNOWN}"
 INDEX_CATEGORIES_SQL = f"""WITH n AS ({_NORM_BOTH_KNOWN}),
 c AS (SELECT 'sexe' AS column_name, sexe AS value, count(*) AS n_rows FROM n WHERE sexe IS NOT NULL GROUP BY sexe

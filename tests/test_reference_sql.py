@@ -12,6 +12,7 @@ import pkgutil
 import pytest
 
 import carwash.plans
+import carwash.sources
 from helpers import assert_same_bag
 
 ORDERED = {"catalogue_brand_spellings", "top_priced_registrations"}
@@ -19,13 +20,14 @@ ORDERED = {"catalogue_brand_spellings", "top_priced_registrations"}
 
 def _pairs():
     out = []
-    for info in pkgutil.iter_modules(carwash.plans.__path__):
-        mod = importlib.import_module(f"carwash.plans.{info.name}")
-        for name, value in vars(mod).items():
-            if name.endswith("_SQL") and isinstance(value, str):
-                job = getattr(mod, name[: -len("_SQL")].lower(), None)
-                if callable(job):
-                    out.append(pytest.param(job, value, id=f"{info.name}.{job.__name__}"))
+    for package in (carwash.plans, carwash.sources):
+        for info in pkgutil.iter_modules(package.__path__):
+            mod = importlib.import_module(f"{package.__name__}.{info.name}")
+            for name, value in vars(mod).items():
+                if name.endswith("_SQL") and isinstance(value, str):
+                    job = getattr(mod, name[: -len("_SQL")].lower(), None)
+                    if callable(job):
+                        out.append(pytest.param(job, value, id=f"{info.name}.{job.__name__}"))
     return out
 
 
