@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 MAX_VOCABULARY = 100_000
 
 
-class VocabularyTooLarge(ValueError):
-    pass
-
-
 def correct_spellings(
     spellings: DataFrame,
     vocabulary: DataFrame,
@@ -33,13 +29,18 @@ def correct_spellings(
 
     Both inputs are reduced to distinct values first, so the work is (distinct spellings) x
     (distinct entries) regardless of how many rows carry them. The vocabulary is attached to every
-    spelling as one sorted array through a scalar subquery, after checking its size.
+    spelling as one sorted array through a scalar subquery. Its size is bounded inside the plan:
+    at most ``max_vocabulary + 1`` entries are ever collected, and the query fails with a clear
+    error if the bound is exceeded, instead of broadcasting an unbounded array.
     """
     vocab = vocabulary.select(F.col(entry_col).alias("entry")).where(F.col("entry").isNotNull()).distinct()
-    n_vocab = vocab.count()
-    if n_vocab > max_vocabulary:
-        raise VocabularyTooLarge(f"vocabulary has {n_vocab} entries, more than {max_vocabulary}")
-    entries = vocab.agg(F.array_sort(F.collect_list("entry"))).scalar()
+    bounded = vocab.limit(max_vocabulary + 1).agg(F.array_sort(F.collect_list("entry")).alias("entries"))
+    entries = bounded.select(
+        F.when(
+            F.size("entries") > max_vocabulary,
+            F.raise_error(F.lit(f"vocabulary has more than {max_vocabulary} entries")),
+        ).otherwise(F.col("entries"))
+    ).scalar()
     distinct = spellings.select(F.col(spelling_col).alias("spelling")).distinct()
     s = F.col("spelling")
     nearest = F.array_min(

@@ -164,17 +164,22 @@ def _pearson(i: int, same: bool) -> Column:
     return F.when(ok, value)
 
 
-def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], mirror: bool = False) -> DataFrame:
     """Pairwise-complete Pearson correlations as ``(a, b, r, n_pairs)``, one aggregate pass.
 
     r is null with fewer than two complete pairs or a side of zero variance (never an error).
+    With ``mirror``, each pair (a, b) with a != b is also returned as (b, a), from the same
+    aggregate, so the matrix is exactly symmetric.
     """
     aggs = []
     for i, (a, b) in enumerate(pairs):
         aggs += _pair_stats(F.col(a), F.col(b), i)
     one = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), _pearson(i, a == b).alias("r"), F.col(f"n{i}").alias("n_pairs"))
-        for i, (a, b) in enumerate(pairs)
-    ]
+    entries = []
+    for i, (a, b) in enumerate(pairs):
+        orders = [(a, b), (b, a)] if mirror and a != b else [(a, b)]
+        for x, y in orders:
+            entries.append(
+                F.struct(F.lit(x).alias("a"), F.lit(y).alias("b"), _pearson(i, a == b).alias("r"), F.col(f"n{i}").alias("n_pairs"))
+            )
     return one.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*")

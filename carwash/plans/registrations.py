@@ -325,9 +325,7 @@ def vehicle_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cols = NUMERIC_VEHICLE_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    half = profile.pairwise_correlations(registrations(spark, data_dir), pairs)
-    mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n_pairs")
-    return half.unionByName(mirrored).select("a", "b", "r")
+    return profile.pairwise_correlations(registrations(spark, data_dir), pairs, mirror=True).select("a", "b", "r")
 
 
 VEHICLE_CORRELATION_MATRIX_SQL = " UNION ALL ".join(
