@@ -15,6 +15,9 @@ NON_SPACE_CLASS = (
     r"[^\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
+# The complementary class: one Unicode white-space character.
+WHITESPACE_CLASS = NON_SPACE_CLASS.replace("[^", "[", 1)
+
 # Valid inclusive range of the customers' financial rate.
 RATE_RANGE = (544, 74185)
 

@@ -77,6 +77,12 @@ def words(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(presets.NON_SPACE_CLASS + "+"), 0)
 
 
+def split_words(c: Column | str) -> Column:
+    """Split on runs of Unicode white space (faster than matching the words themselves); a
+    leading run yields one empty first token, which callers drop."""
+    return F.split(_col(c), presets.WHITESPACE_CLASS + "+")
+
+
 def _word_key(w: Column) -> Column:
     # Compared lower-cased with outer parentheses stripped, so "(180ch)" reads as "180ch".
     return F.regexp_replace(F.lower(w), r"^[()]+|[()]+$", "")

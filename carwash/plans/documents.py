@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 
 from carwash.functions import presets
 from carwash.functions import text as T
+from carwash.operators import partitioning
 from carwash.sources import tables
 
 
 def count_words(df: DataFrame, column: str = "text") -> DataFrame:
-    """Occurrences of every maximal run of non-white-space characters, kept exactly as written."""
-    exploded = df.select(F.explode(T.words(column)).alias("word"))
+    """Occurrences of every maximal run of non-white-space characters, kept exactly as written.
+
+    Splitting on runs of white space yields an empty token only before leading white space (or
+    for an empty text); those are dropped.
+    """
+    exploded = df.select(F.explode(T.split_words(column)).alias("word")).where(F.col("word") != "")
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_words(tables.read_input(spark, data_dir, "documents"))
+    docs = tables.read_input(spark, data_dir, "documents").select("text")
+    return count_words(partitioning.spread(docs))
 
 
 WORD_COUNT_SQL = f"""SELECT word, count(*) AS n FROM (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carwash import session
 from carwash.functions import presets, rules
 from carwash.functions import text as T
-from carwash.operators import match, profile
+from carwash.operators import match, partitioning, profile
 from carwash.plans import customers, emissions
 from carwash.plans import sqlparts as S
 from carwash.sources import tables
@@ -358,8 +358,8 @@ CONSTANT_COLUMNS_SQL = f"""WITH j AS (SELECT * FROM (SELECT * EXCLUDE (_id) REPL
 
 def rebalance_registrations(spark: SparkSession, data_dir: str, n: int = 16) -> DataFrame:
     """Every registration once, spread round-robin over n partitions, with its partition index."""
-    df = registrations(spark, data_dir).repartition(n)
-    return df.select("_id", F.spark_partition_id().alias("partition"))
+    df = partitioning.rebalance(registrations(spark, data_dir).select("_id"), n)
+    return partitioning.with_partition_index(df)
 
 
 def _reasons() -> Column:
