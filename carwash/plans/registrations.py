@@ -66,7 +66,7 @@ def utc_day(ts: Column | str) -> Column:
 
 _PLATE = "upper(trim(immatriculation, ' '))"
 _BRAND = "lower(trim(marque, ' '))"
-CLIENT_CATEGORY_SQL = f"""CASE
+CLIENT_CATEGORY_CASE = f"""CASE
   WHEN {S.REG_LENGTH} = 'courte' AND nbplaces <= 4 AND prix < 20000 THEN 'citadine'
   WHEN {S.REG_LENGTH} = 'moyenne' AND nbplaces >= 4 AND prix < 25000 THEN 'compacte'
   WHEN {S.REG_LENGTH} IN ('moyenne', 'longue') AND nbplaces >= 5 AND prix >= 30000 THEN 'berline'
@@ -249,7 +249,7 @@ def category_mix_by_family_status(spark: SparkSession, data_dir: str) -> DataFra
 
 
 CATEGORY_MIX_BY_FAMILY_STATUS_SQL = f"""WITH p AS ({customers.DEDUPE_SQL_TEMPLATE.format(src=customers.NORMALIZE_FAMILY_STATUS_SQL)}),
-v AS (SELECT plate, {CLIENT_CATEGORY_SQL} AS categorie FROM ({_LATEST_SQL}))
+v AS (SELECT plate, {CLIENT_CATEGORY_CASE} AS categorie FROM ({_LATEST_SQL}))
 SELECT situationfamiliale, categorie, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY situationfamiliale) AS share
 FROM p JOIN v ON p.immatriculation = v.plate GROUP BY situationfamiliale, categorie"""
 
@@ -259,7 +259,7 @@ def label_registrations_rules_b(spark: SparkSession, data_dir: str) -> DataFrame
     return registrations(spark, data_dir).select(F.col("_id.oid").alias("oid"), client_category().alias("categorie"))
 
 
-LABEL_REGISTRATIONS_RULES_B_SQL = f"SELECT _id.oid AS oid, {CLIENT_CATEGORY_SQL} AS categorie FROM registrations"
+LABEL_REGISTRATIONS_RULES_B_SQL = f"SELECT _id.oid AS oid, {CLIENT_CATEGORY_CASE} AS categorie FROM registrations"
 
 
 def length_class_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
