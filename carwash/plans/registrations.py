@@ -415,3 +415,51 @@ def retype_occasion(spark: SparkSession, data_dir: str) -> DataFrame:
 RETYPE_OCCASION_SQL = """SELECT _id, immatriculation, CASE
   WHEN lower(trim(occasion, ' ')) IN ('true', '1', 't', 'y', 'yes') THEN true
   WHEN lower(trim(occasion, ' ')) IN ('false', '0', 'f', 'n', 'no') THEN false END AS occasion FROM registrations"""
+
+
+def monthly_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month of registration: rows and share of each client-side vehicle category.
+
+    Watches the label distribution the category model learns from.
+    """
+    df = registrations(spark, data_dir).where(F.col("registered_at").isNotNull())
+    counts = df.groupBy(F.trunc(utc_day("registered_at"), "month").alias("month"), client_category().alias("categorie")).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    return profile.with_share(counts, "n_rows", "share", within=["month"])
+
+
+MONTHLY_CATEGORY_MIX_SQL = f"""SELECT CAST(date_trunc('month', registered_at AT TIME ZONE 'UTC') AS DATE) AS month,
+  {CLIENT_CATEGORY_CASE} AS categorie, count(*) AS n_rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', registered_at AT TIME ZONE 'UTC') AS DATE)) AS share
+FROM registrations WHERE registered_at IS NOT NULL GROUP BY 1, 2"""
+
+
+def brand_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every brand spelling of the catalogue and the registrations with its corrected brand,
+    edit distance and row count, to review what the correction changes.
+
+    Rows are counted per spelling first; the correction runs on distinct spellings only.
+    """
+    cat = tables.read_input(spark, data_dir, "car_catalogue").where(
+        F.col("marque").isNotNull() & (F.col("marque") != "marque")
+    )
+    sources = [("car_catalogue", cat), ("registrations", registrations(spark, data_dir))]
+    counts = None
+    for name, df in sources:
+        c = df.groupBy(brand().alias("spelling")).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("source", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    vocab = emissions.landed_parsed(spark, data_dir).select(F.col("marque").alias("entry"))
+    mapping = match.correct_spellings(counts.select("spelling"), vocab).withColumnRenamed("spelling", "s")
+    joined = counts.join(mapping, counts["spelling"].eqNullSafe(F.col("s")), "left")
+    return joined.select("source", "spelling", "corrected", "distance", "n_rows")
+
+
+BRAND_SPELLING_AUDIT_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')},
+all_rows AS (
+  SELECT 'car_catalogue' AS source, {_BRAND} AS spelling FROM car_catalogue WHERE marque IS NOT NULL AND marque <> 'marque'
+  UNION ALL SELECT 'registrations', {_BRAND} FROM registrations
+), {S.brand_correction('all_rows', 'spelling')}
+SELECT a.source, a.spelling, k.corrected, k.distance, count(*) AS n_rows
+FROM all_rows a LEFT JOIN corrected k ON a.spelling IS NOT DISTINCT FROM k.spelling
+GROUP BY a.source, a.spelling, k.corrected, k.distance"""

@@ -134,6 +134,3 @@ def retype_column(df: DataFrame, column: str, expr) -> DataFrame:
     """Return ``df`` with one column converted; the caller writes it as a new table."""
     return df.withColumn(column, expr)
 
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
