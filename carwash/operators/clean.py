@@ -1,7 +1,7 @@
 """Cleaning, imputation and deduplication operators.
 
 Imputation statistics (medians) are one-row aggregates attached as scalar subqueries, so they stay
-inside the plan: Spark computes them once and never ships the table through the driver.
+inside the plan: Spark computes them once and never ships the table through Spark's driver.
 Deduplication uses aggregation of structs rather than windows, so map-side partial aggregation
 shrinks a hot key before the shuffle instead of sorting all its rows in one task.
 """

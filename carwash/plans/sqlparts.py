@@ -1,6 +1,6 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that the jobs' SQL constants are built from.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that the jobs' SQL constants are built from.
 
-Each reference statement runs over views named after the raw inputs and states what a job
+Each statement runs over views named after the raw inputs and states what a job
 returns, independently of how the Spark job computes it.
 """
 

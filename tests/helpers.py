@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare bags of rows with Spark's result."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare bags of rows with Spark's result."""
 
 from __future__ import annotations
 
@@ -74,6 +74,6 @@ def assert_same_bag(spark_df, data_dir: str, sql: str, ordered: bool = False):
     if ordered:
         g = [tuple(_norm(x) for x in r) for r in got]
         e = [tuple(_norm(x) for x in r) for r in expected]
-    assert len(g) == len(e), f"{len(g)} rows from Spark, {len(e)} from the reference SQL"
+    assert len(g) == len(e), f"{len(g)} rows from Spark, {len(e)} from the expected-result SQL"
     mismatches = [(a, b) for a, b in zip(g, e) if a != b]
     assert not mismatches, mismatches[:5]

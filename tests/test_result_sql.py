@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return the same bag of rows as that SQL.
+"""Every job that has expected-result SQL beside it must return the same bag of rows as that SQL.
 
 Jobs are paired with SQL by name: ``<job>_SQL`` next to ``def <job>(spark, data_dir)``.
 They run on the odd folder (nulls, repeats, duplicate keys) and at sf0.01.
@@ -39,10 +39,10 @@ def test_pairs_found():
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_matches_reference_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_bag(job(spark, odd_dir), odd_dir, sql, ordered=job.__name__ in ORDERED)
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_matches_reference_at_small_scale(spark, small_dir, job, sql):
+def test_matches_sql_at_small_scale(spark, small_dir, job, sql):
     assert_same_bag(job(spark, small_dir), small_dir, sql, ordered=job.__name__ in ORDERED)
