@@ -1,8 +1,10 @@
 """Run one job from the command line and show (or save) its result.
 
-    spark-submit -m carwash plans.catalogue.enrich_catalogue /data/lake/raw
+    python -m carwash plans.catalogue.enrich_catalogue /data/lake/raw
     python -m carwash plans.registrations.price_summary /data/lake/raw --output /data/out/price_summary
 
+(with the repository folder on ``PYTHONPATH``, or shipped to the cluster with ``--py-files``)
+
 The job is named by its dotted path inside the package; it receives the active session and the
 input folder. With ``--output`` the result is written as Parquet (overwriting), otherwise the
 first rows are printed.
