@@ -5,9 +5,10 @@ Run it again (after a crash, a redeploy or simply on a schedule) with the same c
 resumes exactly where it stopped: the file source's offsets and the sinks' commit logs live in the
 checkpoint folder, so no document is lost or processed twice.
 
-Tables that must be upserted (the current vehicle per plate, the daily counts) are written by
-``foreachBatch`` as immutable versions named after the batch id: a replayed batch rewrites its own
-version from the previous one, which makes the merge idempotent.
+The current vehicle per plate is upserted log-structured: each batch appends its own change set
+and periodic compactions write snapshots, so a batch costs what it holds, not what the table
+holds. The daily counts (a days x brands table) are written as immutable versions named after
+the batch id. A replayed batch rewrites its own output, which makes both idempotent.
 """
 
 from __future__ import annotations
@@ -88,15 +89,17 @@ def current_vehicles(rows: DataFrame) -> DataFrame:
     return R.latest_per_plate(rows).select(*CURRENT_VEHICLE_COLUMNS)
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of documents into the current-vehicle table by plate.
+def merge_current(current: DataFrame | None, batch: DataFrame, already_current: bool = False) -> DataFrame:
+    """Upsert a batch of documents (or of current-vehicle rows) into the current-vehicle table.
 
     The winner per plate is a maximum, so merging is associative and idempotent: merging a batch
     twice, or in any split, gives the same table.
     """
-    incoming = current_vehicles(batch)
+    incoming = batch.select(*CURRENT_VEHICLE_COLUMNS) if already_current else current_vehicles(batch)
     if current is None:
-        return incoming
+        if not already_current:
+            return incoming
+        current = incoming.limit(0)
     both = current.unionByName(incoming)
     best = F.max(F.struct("ingested_at", "oid", *[c for c in CURRENT_VEHICLE_COLUMNS if c not in ("plate", "oid", "ingested_at")]))
     merged = both.groupBy("plate").agg(best.alias("_b"))
@@ -105,15 +108,41 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
+def read_current(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
+    """The current-vehicle table of a log-structured upsert: the latest snapshot merged with
+    every change set written after it (optionally only those up to batch ``upto``)."""
+    snapshot = read_versioned(spark, f"{table_dir}/snapshot", before=None if upto is None else upto + 1)
+    try:
+        changes = spark.read.parquet(f"{table_dir}/changes")
+    except AnalysisException:
+        return snapshot
+    if snapshot is not None:
+        done = spark.read.parquet(f"{table_dir}/snapshot").agg(F.max("v"))
+        if upto is not None:
+            done = spark.read.parquet(f"{table_dir}/snapshot").where(F.col("v") <= upto).agg(F.max("v"))
+        changes = changes.where(F.col("batch") > F.coalesce(done.scalar(), F.lit(-1)))
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
+    return merge_current(snapshot, changes.drop("batch"), already_current=True)
+
+
 def upsert_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame] = merge_current, files_per_batch: int = 1,
+    files_per_batch: int = 1, compact_every: int = 8,
 ) -> None:
-    """Merge each micro-batch into a versioned table with ``merge(previous_version, batch)``."""
+    """Keep the current vehicle per plate from the stream, log-structured.
+
+    Each micro-batch writes only its own winners per plate as change set ``changes/batch=<id>``
+    (cost proportional to the batch, not to the table). Every ``compact_every`` batches the
+    snapshot and the newer change sets are merged into ``snapshot/v=<id>``. A replayed batch
+    rewrites exactly its own change set and snapshot, so restarts never duplicate or lose a row.
+    Read the table with :func:`read_current`.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = read_versioned(spark, table_dir, before=batch_id)
-        write_version(merge(previous, batch), table_dir, batch_id)
+        current_vehicles(batch).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            write_version(read_current(spark, table_dir, upto=batch_id), f"{table_dir}/snapshot", batch_id)
 
     q = (
         registration_stream(spark, source_dir, files_per_batch=files_per_batch)
