@@ -12,26 +12,23 @@ from pyspark.sql import functions as F
 MAX_VOCABULARY = 100_000
 
 
-def correct_spellings(
-    spellings: DataFrame,
+def with_nearest_entry(
+    df: DataFrame,
     vocabulary: DataFrame,
     spelling_col: str = "spelling",
     entry_col: str = "entry",
     max_distance: int = 1,
     max_vocabulary: int = MAX_VOCABULARY,
 ) -> DataFrame:
-    """Map each distinct spelling to its nearest vocabulary entry within ``max_distance`` edits.
-
-    Returns ``(spelling, corrected, distance)``: ``distance`` is the Levenshtein distance in
-    characters to the nearest entry (ties go to the alphabetically first), ``corrected`` is that
-    entry when it is close enough, else the spelling itself. With an empty vocabulary the distance
-    is null and every spelling is kept.
-
-    Both inputs are reduced to distinct values first, so the work is (distinct spellings) x
-    (distinct entries) regardless of how many rows carry them. The vocabulary is attached to every
-    spelling as one sorted array through a scalar subquery. Its size is bounded inside the plan:
-    at most ``max_vocabulary + 1`` entries are ever collected, and the query fails with a clear
-    error if the bound is exceeded, instead of broadcasting an unbounded array.
+    """Add ``corrected`` and ``distance`` to each row: the nearest vocabulary entry to the row's
+    spelling within ``max_distance`` edits (else the spelling itself), and the Levenshtein distance
+    in characters to the nearest entry (ties go to the alphabetically first; null with an empty
+    vocabulary).
+
+    Use it on rows that are already few per spelling (distinct spellings, or counts per
+    spelling). The vocabulary is attached as one sorted array through a scalar subquery; its size
+    is bounded inside the plan: at most ``max_vocabulary + 1`` entries are ever collected, and the
+    query fails with a clear error past the bound instead of shipping an unbounded array.
     """
     vocab = vocabulary.select(F.col(entry_col).alias("entry")).where(F.col("entry").isNotNull()).distinct()
     bounded = vocab.limit(max_vocabulary + 1).agg(F.array_sort(F.collect_list("entry")).alias("entries"))
@@ -41,17 +38,32 @@ def correct_spellings(
             F.raise_error(F.lit(f"vocabulary has more than {max_vocabulary} entries")),
         ).otherwise(F.col("entries"))
     ).scalar()
+    s = F.col(spelling_col)
+    nearest = F.array_min(F.transform("_entries", lambda v: F.struct(F.levenshtein(s, v).alias("d"), v.alias("v"))))
+    out = df.withColumn("_entries", entries).withColumn("_nearest", nearest)
+    return out.withColumns(
+        {
+            "corrected": F.when(F.col("_nearest.d") <= max_distance, F.col("_nearest.v")).otherwise(s),
+            "distance": F.col("_nearest.d").cast("int"),
+        }
+    ).drop("_entries", "_nearest")
+
+
+def correct_spellings(
+    spellings: DataFrame,
+    vocabulary: DataFrame,
+    spelling_col: str = "spelling",
+    entry_col: str = "entry",
+    max_distance: int = 1,
+    max_vocabulary: int = MAX_VOCABULARY,
+) -> DataFrame:
+    """``(spelling, corrected, distance)`` for each distinct spelling; see :func:`with_nearest_entry`.
+
+    Both inputs are reduced to distinct values first, so the work is (distinct spellings) x
+    (distinct entries) regardless of how many rows carry them.
+    """
     distinct = spellings.select(F.col(spelling_col).alias("spelling")).distinct()
-    s = F.col("spelling")
-    nearest = F.array_min(
-        F.transform("_entries", lambda v: F.struct(F.levenshtein(s, v).alias("d"), v.alias("v")))
-    )
-    out = distinct.withColumn("_entries", entries).withColumn("_nearest", nearest)
-    return out.select(
-        "spelling",
-        F.when(F.col("_nearest.d") <= max_distance, F.col("_nearest.v")).otherwise(s).alias("corrected"),
-        F.col("_nearest.d").cast("int").alias("distance"),
-    )
+    return with_nearest_entry(distinct, vocabulary, "spelling", entry_col, max_distance, max_vocabulary)
 
 
 def count_by(df: DataFrame, key, name: str) -> DataFrame:

@@ -227,7 +227,11 @@ def find_bad_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     parts = []
     for name, df, cols in sources:
-        long = df.select(
+        suspect = None
+        for c in cols:
+            hit = F.coalesce(T.contains_any(c, markers), F.lit(False))
+            suspect = hit if suspect is None else (suspect | hit)
+        long = df.where(suspect).select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("_p")
         ).select("_p.*")
         hits = long.where(T.contains_any("value", markers))

@@ -188,13 +188,13 @@ FROM registrations WHERE registered_at IS NOT NULL GROUP BY ALL"""
 def brand_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations and market share per brand, spellings corrected against the emission brands.
 
-    Rows are counted per raw spelling first; only those counts meet the correction.
+    Rows are counted per raw spelling first; the correction runs on those counts (one row per
+    spelling), so the table is scanned once and never joined.
     """
     counts = registrations(spark, data_dir).groupBy(brand().alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
     vocab = emissions.landed_parsed(spark, data_dir).select(F.col("marque").alias("entry"))
-    mapping = match.correct_spellings(counts.select("spelling"), vocab)
-    joined = counts.join(mapping.withColumnRenamed("spelling", "s"), counts["spelling"].eqNullSafe(F.col("s")), "left")
-    per_brand = joined.groupBy(F.col("corrected").alias("brand")).agg(F.sum("n").cast("bigint").alias("n_rows"))
+    corrected = match.with_nearest_entry(counts, vocab)
+    per_brand = corrected.groupBy(F.col("corrected").alias("brand")).agg(F.sum("n").cast("bigint").alias("n_rows"))
     return profile.with_share(per_brand, "n_rows", "share")
 
 
@@ -439,7 +439,7 @@ def brand_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand spelling of the catalogue and the registrations with its corrected brand,
     edit distance and row count, to review what the correction changes.
 
-    Rows are counted per spelling first; the correction runs on distinct spellings only.
+    Rows are counted per source and spelling first; the correction runs on those counts.
     """
     cat = tables.read_input(spark, data_dir, "car_catalogue").where(
         F.col("marque").isNotNull() & (F.col("marque") != "marque")
@@ -450,9 +450,7 @@ def brand_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         c = df.groupBy(brand().alias("spelling")).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("source", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     vocab = emissions.landed_parsed(spark, data_dir).select(F.col("marque").alias("entry"))
-    mapping = match.correct_spellings(counts.select("spelling"), vocab).withColumnRenamed("spelling", "s")
-    joined = counts.join(mapping, counts["spelling"].eqNullSafe(F.col("s")), "left")
-    return joined.select("source", "spelling", "corrected", "distance", "n_rows")
+    return match.with_nearest_entry(counts, vocab).select("source", "spelling", "corrected", "distance", "n_rows")
 
 
 BRAND_SPELLING_AUDIT_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')},
