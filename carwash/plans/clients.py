@@ -33,18 +33,29 @@ VEHICLE_ATTRIBUTES = ("marque", "modele", "puissance", "longueur", "nbplaces", "
 
 
 def clean_clients(buyers: DataFrame) -> DataFrame:
-    """Steps 1-6: cleaned, imputed customers (plates may still repeat)."""
+    """Steps 1-6: cleaned, imputed customers (plates may still repeat).
+
+    Both medians come from one aggregate pass: the age median over every row with a plate, the
+    rate median over the rows whose status is known (a conditional input, so no second filter
+    pass is needed). The two scalar subqueries share that pass.
+    """
     df = customers.with_plates(buyers).withColumns(
         {
             "immatriculation": T.upper_trim("immatriculation"),
-            "situationfamiliale": T.repair_replacement_char(T.lower_trim("situationfamiliale")),
+            "situationfamiliale": T.replace_chain(
+                T.repair_replacement_char(T.lower_trim("situationfamiliale")), presets.FAMILY_STATUS_SYNONYMS
+            ),
             "age": clean.sentinels_to_null("age", presets.AGE_SENTINELS),
         }
     )
-    df = clean.impute_median(df, ["age"])
-    df = df.withColumn("situationfamiliale", T.replace_chain("situationfamiliale", presets.FAMILY_STATUS_SYNONYMS))
-    df = df.where(clean.known_family_status("situationfamiliale"))
-    df = clean.impute_median(df, ["taux"])
+    known = clean.known_family_status("situationfamiliale")
+    stats = df.agg(
+        F.percentile_approx("age", 0.5, 100).alias("m_age"),
+        F.percentile_approx(F.when(known, F.col("taux")), 0.5, 100).alias("m_taux"),
+    )
+    df = df.withColumn("age", F.coalesce(F.col("age").cast("double"), stats.select("m_age").scalar().cast("double")))
+    df = df.where(known)
+    df = df.withColumn("taux", F.coalesce(F.col("taux").cast("double"), stats.select("m_taux").scalar().cast("double")))
     df = df.withColumn("taux_eligible", rules.range_flag("taux", *presets.RATE_RANGE))
     df = customers.canonical_sex(df)
     return df.withColumns(
