@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from carwash import session
 from carwash.functions import text as T
 from carwash.plans import registrations as R
 
@@ -192,15 +193,30 @@ CLIENT_VEHICLE_STREAM_COLUMNS = ("plate", "oid", "age", "sexe", "taux", "situati
 
 
 def client_vehicle_stream(
-    spark: SparkSession, source_dir: str, customers: DataFrame, target_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, customers: DataFrame, target_dir: str, checkpoint_dir: str,
+    files_per_batch: int = 1, buckets: int = 64,
 ) -> None:
-    """Join arriving registrations to the (static, one row per plate) customer table and append
-    each matched client vehicle with its category to a Parquet table."""
+    """Join arriving registrations to the customer table (one row per plate) and append each
+    matched client vehicle with its category to a Parquet table.
+
+    The customer side is materialised once as a table bucketed and sorted by plate, so no
+    micro-batch recomputes it or shuffles it again: only the arriving rows are shuffled to the
+    matching buckets. Use ``buckets`` in the thousands for a very large customer table.
+    """
+    db = session.ensure_database(spark)
+    static = f"{db}.customers_by_plate"
+    (
+        customers.select(F.col("immatriculation").alias("plate"), "age", "sexe", "taux", "situationfamiliale")
+        .write.mode("overwrite")
+        .bucketBy(buckets, "plate")
+        .sortBy("plate")
+        .saveAsTable(static)
+    )
+    people = spark.table(static)
     stream = registration_stream(spark, source_dir, files_per_batch=files_per_batch)
     keyed = stream.where(R.plate().isNotNull()).select(
         R.plate().alias("plate"), F.col("_id.oid").alias("oid"), R.client_category().alias("categorie")
     )
-    people = customers.select(F.col("immatriculation").alias("plate"), "age", "sexe", "taux", "situationfamiliale")
     joined = keyed.join(people, "plate", "inner").select(*CLIENT_VEHICLE_STREAM_COLUMNS)
     q = (
         joined.writeStream.format("parquet")
