@@ -13,7 +13,6 @@ the batch id. A replayed batch rewrites its own output, which makes both idempot
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
