@@ -213,18 +213,23 @@ def approx_distinct_plates_by_brand(spark: SparkSession, data_dir: str) -> DataF
 
 
 def buyer_registration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct plates of customers and registrations, how many are shared, and coverage ratios."""
-
-    def plates(df: DataFrame) -> DataFrame:
-        return df.select(plate().alias("p")).where(F.col("p").isNotNull() & (F.col("p") != "IMMATRICULATION")).distinct()
-
-    b = plates(customers.buyers(spark, data_dir)).withColumn("b", F.lit(1))
-    r = plates(registrations(spark, data_dir)).withColumn("r", F.lit(1))
-    both = b.join(r, "p", "full")
-    out = both.agg(
-        F.count("b").alias("n_buyer_plates"),
-        F.count("r").alias("n_registration_plates"),
-        F.count_if(F.col("b").isNotNull() & F.col("r").isNotNull()).alias("n_common"),
+    """Distinct plates of customers and registrations, how many are shared, and coverage ratios.
+
+    Both plate lists are tagged and unioned, then grouped once by plate (partial aggregation
+    first): one shuffle instead of two distinct passes and a join.
+    """
+
+    def plates(df: DataFrame, in_buyers: int, in_regs: int) -> DataFrame:
+        return df.select(plate().alias("p"), F.lit(in_buyers).alias("b"), F.lit(in_regs).alias("r")).where(
+            F.col("p").isNotNull() & (F.col("p") != "IMMATRICULATION")
+        )
+
+    both = plates(customers.buyers(spark, data_dir), 1, 0).unionByName(plates(registrations(spark, data_dir), 0, 1))
+    per_plate = both.groupBy("p").agg(F.max("b").alias("b"), F.max("r").alias("r"))
+    out = per_plate.agg(
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("n_buyer_plates"),
+        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("n_registration_plates"),
+        F.count_if((F.col("b") == 1) & (F.col("r") == 1)).alias("n_common"),
     )
     return out.select(
         "*",
