@@ -71,10 +71,15 @@ def count_by(df: DataFrame, key, name: str) -> DataFrame:
 
 
 def reconcile_keys(left: DataFrame, right: DataFrame, key: str, left_name: str, right_name: str) -> DataFrame:
-    """Per-key row counts of two tables side by side, 0 where absent, and whether both have it."""
-    lc = count_by(left, key, left_name)
-    rc = count_by(right, key, right_name)
-    both = lc.join(rc, key, "full").fillna(0, subset=[left_name, right_name])
+    """Per-key row counts of two tables side by side, 0 where absent, and whether both have it.
+
+    Rows of both sides are tagged and grouped once (partial aggregation first), rather than
+    counted separately and joined.
+    """
+    tagged = left.select(key, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(key, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    both = tagged.groupBy(key).agg(F.sum("_l").cast("bigint").alias(left_name), F.sum("_r").cast("bigint").alias(right_name))
     return both.withColumn("in_both", (F.col(left_name) > 0) & (F.col(right_name) > 0))
 
 
