@@ -7,15 +7,17 @@ checkpoint folder, so no document is lost or processed twice.
 
 The current vehicle per plate is upserted log-structured: each batch appends its own change set
 and periodic compactions write snapshots, so a batch costs what it holds, not what the table
-holds. The daily counts (a days x brands table) are written as immutable versions named after
-the batch id. A replayed batch rewrites its own output, which makes both idempotent.
+holds. The daily counts are kept in the state store and written the same way, each batch
+emitting only the days and brands it changed. A replayed batch rewrites its own output, which
+makes both idempotent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -108,22 +110,39 @@ def merge_current(current: DataFrame | None, batch: DataFrame, already_current:
     )
 
 
-def read_current(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
-    """The current-vehicle table of a log-structured upsert: the latest snapshot merged with
-    every change set written after it (optionally only those up to batch ``upto``)."""
+def read_log(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None) -> DataFrame | None:
+    """A log-structured table: the latest snapshot plus every change set written after it (only
+    those up to batch ``upto`` when given), combined by ``merge``."""
     snapshot = read_versioned(spark, f"{table_dir}/snapshot", before=None if upto is None else upto + 1)
     try:
         changes = spark.read.parquet(f"{table_dir}/changes")
     except AnalysisException:
         return snapshot
     if snapshot is not None:
-        done = spark.read.parquet(f"{table_dir}/snapshot").agg(F.max("v"))
+        versions = spark.read.parquet(f"{table_dir}/snapshot")
         if upto is not None:
-            done = spark.read.parquet(f"{table_dir}/snapshot").where(F.col("v") <= upto).agg(F.max("v"))
-        changes = changes.where(F.col("batch") > F.coalesce(done.scalar(), F.lit(-1)))
+            versions = versions.where(F.col("v") <= upto)
+        changes = changes.where(F.col("batch") > F.coalesce(versions.agg(F.max("v")).scalar(), F.lit(-1)))
     if upto is not None:
         changes = changes.where(F.col("batch") <= upto)
-    return merge_current(snapshot, changes.drop("batch"), already_current=True)
+    changes = changes.drop("batch")
+    return merge(changes if snapshot is None else snapshot.unionByName(changes))
+
+
+def write_log(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int, compact_every: int, merge) -> None:
+    """Write one batch's change set; every ``compact_every`` batches also write a snapshot."""
+    rows.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        write_version(read_log(spark, table_dir, merge, upto=batch_id), f"{table_dir}/snapshot", batch_id)
+
+
+def _merge_vehicles(rows: DataFrame) -> DataFrame:
+    return merge_current(None, rows, already_current=True)
+
+
+def read_current(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
+    """The current-vehicle table written by :func:`upsert_stream`."""
+    return read_log(spark, table_dir, _merge_vehicles, upto)
 
 
 def upsert_stream(
@@ -140,9 +159,7 @@ def upsert_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        current_vehicles(batch).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
-        if (batch_id + 1) % compact_every == 0:
-            write_version(read_current(spark, table_dir, upto=batch_id), f"{table_dir}/snapshot", batch_id)
+        write_log(spark, current_vehicles(batch), table_dir, batch_id, compact_every, _merge_vehicles)
 
     q = (
         registration_stream(spark, source_dir, files_per_batch=files_per_batch)
@@ -168,16 +185,28 @@ def daily_brand_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
-    """Maintain daily brand counts from the stream in the state store; each batch writes the full
-    (small: days x brands) result as a new table version."""
+def merge_daily_counts(rows: DataFrame) -> DataFrame:
+    """Combine daily count rows: counts per (day, brand) only grow, so the latest is the largest."""
+    return rows.groupBy("day", "brand").agg(F.max("n_on_time").alias("n_on_time"), F.max("n_late").alias("n_late"))
+
+
+def daily_counts_stream(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+    files_per_batch: int = 1, compact_every: int = 8,
+) -> None:
+    """Maintain daily brand counts from the stream.
+
+    The counts live in the state store (one entry per day and brand); each batch emits only the
+    groups it changed (update mode) as a change set, and periodic compactions write snapshots.
+    Read the table with :func:`read_daily_counts`.
+    """
     counts = daily_brand_counts(registration_stream(spark, source_dir, files_per_batch=files_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_dir, batch_id)
+        write_log(spark, batch, table_dir, batch_id, compact_every, merge_daily_counts)
 
     q = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -186,6 +215,11 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, table_dir: str, ch
     run_until_drained(q)
 
 
+def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The daily brand counts written by :func:`daily_counts_stream`."""
+    return read_log(spark, table_dir, merge_daily_counts)
+
+
 # Stream-static join ----------------------------------------------------------------------------
 
 CLIENT_VEHICLE_STREAM_COLUMNS = ("plate", "oid", "age", "sexe", "taux", "situationfamiliale", "categorie")
