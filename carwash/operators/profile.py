@@ -91,7 +91,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, count_n
     for i, c in enumerate(cols):
         d = F.count_distinct(F.col(c))
         if count_null:
-            d = d + F.max(F.col(c).isNull().cast("int"))
+            d = d + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
         aggs.append(d.cast("bigint").alias(f"d{i}"))
     return unpivot_row(df.agg(*aggs), [(c, [("n_distinct", F.col(f"d{i}"))]) for i, c in enumerate(cols)])
 

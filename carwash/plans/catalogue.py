@@ -199,7 +199,7 @@ def distinct_counts_with_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_COUNTS_WITH_NULL_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_distinct FROM car_catalogue"
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + coalesce(max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END), 0) AS n_distinct FROM car_catalogue"
     for c in CATALOGUE_COLUMNS
 )
 
