@@ -251,3 +251,45 @@ def replicate_catalogue(spark: SparkSession, data_dir: str, copies: int = 61) ->
 
 
 REPLICATE_CATALOGUE_SQL = """SELECT g.copy::INTEGER AS copy, marque, nom, prix FROM car_catalogue, range(1, 62) g(copy)"""
+
+
+def catalogue_model_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emission measures per catalogue model: offers are matched to rated base models of the same
+    (corrected) brand by the model's first word.
+
+    One row per (brand, first word of the model) of the catalogue: offer count, matching rating
+    count (0 when none), whether a match exists, and the matched ratings' rounded means. Both
+    sides are counted per key first, so the join is on (brand, word) aggregates only.
+    """
+    parsed = emissions.landed_parsed(spark, data_dir)
+    cat = tables.read_input(spark, data_dir, "car_catalogue")
+    keyed = offers(cat).withColumn("spelling", T.lower_trim("marque")).join(brand_corrections(cat, parsed), "spelling", "left")
+    per_model = keyed.groupBy(F.col("corrected").alias("marque"), T.first_word(T.lower_trim("nom")).alias("word")).agg(
+        F.count(F.lit(1)).alias("n_offers")
+    )
+    rated = emissions.with_short_model(parsed).groupBy("marque", T.first_word("modele_court").alias("word")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), *[F.round(F.avg(m), 0).alias(m) for m in emissions.MEASURES]
+    )
+    joined = per_model.join(rated, ["marque", "word"], "left")
+    return joined.select(
+        "marque", "word", "n_offers",
+        F.coalesce(F.col("n_ratings"), F.lit(0)).alias("n_ratings"),
+        F.col("n_ratings").isNotNull().alias("matched"),
+        *emissions.MEASURES,
+    )
+
+
+CATALOGUE_MODEL_EMISSIONS_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')}, {S.SHORTENED_EMISSIONS},
+{S.brand_correction('car_catalogue', "lower(trim(marque, ' '))", "marque IS NOT NULL AND marque <> 'marque'")},
+per_model AS (
+  SELECT k.corrected AS marque, split_part(lower(trim(c.nom, ' ')), ' ', 1) AS word, count(*) AS n_offers
+  FROM car_catalogue c JOIN corrected k ON lower(trim(c.marque, ' ')) = k.spelling
+  WHERE c.marque IS NOT NULL AND c.marque <> 'marque' GROUP BY 1, 2
+), rated AS (
+  SELECT marque, split_part(modele_court, ' ', 1) AS word, count(*) AS n_ratings,
+    {", ".join(f"{S.round_half_up(f'avg({m})', 0)} AS {m}" for m in emissions.MEASURES)}
+  FROM shortened GROUP BY 1, 2
+)
+SELECT p.marque, p.word, p.n_offers, coalesce(r.n_ratings, 0) AS n_ratings, r.n_ratings IS NOT NULL AS matched,
+  {", ".join(f"r.{m}" for m in emissions.MEASURES)}
+FROM per_model p LEFT JOIN rated r ON p.marque = r.marque AND p.word = r.word"""
