@@ -80,8 +80,9 @@ def train(labelled: list[tuple[str, str, int]], rounds: int = 300, penalty: floa
 
 
 def default_model() -> tuple[np.ndarray, float]:
-    """The model trained from the labelled table above."""
-    return train([(*split_url(f"http://{u}"), label) for label, urls in ((1, UNWANTED), (0, ORDINARY)) for u in urls])
+    """The model trained from the labelled table above, and from an empty address, which is no ground for blocking."""
+    table = [(*split_url(f"http://{u}"), label) for label, urls in ((1, UNWANTED), (0, ORDINARY)) for u in urls]
+    return train([*table, ("", "", 0)])
 
 
 def judge(host: Column, path: Column, rules: dict[str, str], model: tuple[np.ndarray, float]) -> Column:
