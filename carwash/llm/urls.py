@@ -44,6 +44,7 @@ bakery.example/en/77 www.council.example/es/21 music.example/en/64 forum.linux.e
 www.tracks.example/hiking northern.example/en/15 other.example/en/9 blog.leather.example/de/19 www.adults-learning.example/en
 """.split()
 BUCKETS = 1 << 14
+BLOCK_FROM = 0.4
 SIZES = (3, 4, 5)
 
 
@@ -98,7 +99,7 @@ def judge(host: Column, path: Column, rules: dict[str, str], model: tuple[np.nda
         for h, p in zip(hosts, paths):
             rule, grams = covering(h, p), buckets(h, p)
             chance = float(1 / (1 + np.exp(-(weights[grams].sum() / np.sqrt(max(1, len(grams))) + intercept))))
-            rows.append((rule, rules[rule] if rule else "block" if chance >= 0.5 else "allow", chance))
+            rows.append((rule, rules[rule] if rule else "block" if chance >= BLOCK_FROM else "allow", chance))
         return pd.DataFrame(rows, columns=["rule", "verdict", "unwanted"])
 
     return F.pandas_udf(judged, "rule string, verdict string, unwanted double")(host, path)
