@@ -19,6 +19,7 @@ training text, every token has the probability of an unknown word.
 from __future__ import annotations
 
 import math
+import sys
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ SWEEPS = 10
 END = b" "  # no word holds a space, so the end token cannot be mistaken for one
 END_UNIT = 0
 ROWS_AT_ONCE = 200
+REMEMBERED = 1_000_000  # words that a Python worker keeps at once
 
 
 def word_hash(word: bytes) -> int:
@@ -63,7 +65,7 @@ def words_of(text: bytes | None) -> list[bytes]:
 class Remembered(dict):
     """Values computed once per key, forgotten when there are too many."""
 
-    def __init__(self, compute, most: int = 1_000_000):
+    def __init__(self, compute, most: int = REMEMBERED):
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
@@ -178,10 +180,26 @@ class ClassModel:
     counts: np.ndarray
 
 
+def most_frequent(counts: DataFrame, most: int = SENT) -> pd.DataFrame:
+    """``(word, n)`` of all words above the lowest count that at most ``most`` words reach, by falling count.
+
+    The limit comes from a histogram of counts on a logarithmic scale, so no task sends more than it has to.
+    """
+    step = F.floor(F.log2("n") * 8).cast("int")
+    total, limit = 0, None
+    for r in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
+        total += r["words"]
+        if total > most:
+            break
+        limit = r["step"]
+    chosen = counts.where(step >= limit) if limit is not None else counts.limit(0)
+    return chosen.select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def learn(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the ``text`` column, and the counts ``(word, unit, n)`` of all words."""
     counts = checkpoint(count_words(docs))
-    top = counts.where(F.col("unit") != END_UNIT).orderBy(F.desc("n"), "word").limit(SENT).select("word", "n").toPandas()
+    top = most_frequent(counts.where(F.col("unit") != END_UNIT))
     units = {int(w): i + 1 for i, w in enumerate(top["word"].iloc[:FREQUENT])}
     bigrams = count_bigrams(docs, units)
     of = exchange(bigrams)
@@ -211,27 +229,40 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
     end = counts.where(F.col("unit") == END_UNIT).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-    def walked(texts: pd.Series) -> pd.DataFrame:
-        m = shared.value
-        table = Remembered(look_up)
-        rows = []
-        for text in texts:
-            found = [table[w] for w in words_of(text)]
-            classes = np.array([0, *(f[0] for f in found)])
-            seen = [f[1] for f in found if f[1] is not None]
-            rare = [f[2] for f in found if f[1] is None]
-            rows.append((len(found), sum(x > 0 for x in seen), math.fsum(math.log10(x + 0.5) for x in seen), float(m.step[classes[:-1], classes[1:]].sum()), rare))
-        return pd.DataFrame(rows, columns=["n_tokens", "known", "seen", "classes", "rare"])
-
-    def look_up(word: bytes) -> tuple[int, int | None, int]:
-        """Class, count if it is in the table that was sent, and hash of a word."""
+    def look_up(word: bytes) -> tuple[int, int, int]:
+        """Class, count (-1 if it is not in the table that was sent) and hash of a word."""
         m = shared.value
         if word == END:
             return 0, end, 0
         h = word_hash(word)
-        unit = m.units.get(h) or ending(word)
         at = int(np.searchsorted(m.words, h))
-        return int(m.of[unit]), int(m.counts[at]) if at < len(m.words) and m.words[at] == h else None, h
+        return m.of[m.units.get(h) or ending(word)], m.counts[at] if at < len(m.words) and m.words[at] == h else -1, h
+
+    def walked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        m = shared.value
+        facts = np.empty((1 << 16, 3), np.int64)
+
+        def number(word: bytes) -> int:
+            nonlocal facts
+            i = len(table)
+            if i == len(facts):
+                facts = np.concatenate([facts, np.empty_like(facts)])
+            facts[i] = look_up(word)
+            return i
+
+        table = Remembered(number, sys.maxsize)  # cleared between texts only, since the numbers must last for one
+        for texts in batches:
+            rows = []
+            for text in texts:
+                words = words_of(text)
+                if len(table) > REMEMBERED:
+                    table.clear()
+                numbers = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
+                kind, n, h = facts[numbers].T
+                seen = n[n >= 0]
+                steps = m.step[np.concatenate([[0], kind[:-1]]), kind]
+                rows.append((len(words), int((seen > 0).sum()), float(np.log10(seen + 0.5).sum()), float(steps.sum()), h[n < 0]))
+            yield pd.DataFrame(rows, columns=["n_tokens", "known", "seen", "classes", "rare"])
 
     fields = "n_tokens bigint, known bigint, seen double, classes double, rare array<bigint>"
     read = docs.select(F.col(key).alias("id"), F.pandas_udf(walked, fields)(F.col("text").cast("binary")).alias("t"))
