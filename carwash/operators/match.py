@@ -4,66 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest vocabulary attached to every row as one array. A vocabulary of brand names is a few
-# hundred entries; a bigger one means the caller passed something that is not a vocabulary.
-MAX_VOCABULARY = 100_000
+SLICES = 64  # parts of the vocabulary that are searched on their own for distant entries
 
 
-def with_nearest_entry(
-    df: DataFrame,
-    vocabulary: DataFrame,
-    spelling_col: str = "spelling",
-    entry_col: str = "entry",
-    max_distance: int = 1,
-    max_vocabulary: int = MAX_VOCABULARY,
-) -> DataFrame:
-    """Add ``corrected`` and ``distance`` to each row: the nearest vocabulary entry to the row's
-    spelling within ``max_distance`` edits (else the spelling itself), and the Levenshtein distance
-    in characters to the nearest entry (ties go to the alphabetically first; null with an empty
-    vocabulary).
-
-    Use it on rows that are already few per spelling (distinct spellings, or counts per
-    spelling). The vocabulary is attached as one sorted array through a scalar subquery; its size
-    is bounded inside the plan: at most ``max_vocabulary + 1`` entries are ever collected, and the
-    query fails with a clear error past the bound instead of shipping an unbounded array.
+def _shortened(text: Column) -> Column:
+    """The text itself and every version of it with one character deleted.
+
+    Two texts within one edit of each other have at least one of these in common.
     """
-    vocab = vocabulary.select(F.col(entry_col).alias("entry")).where(F.col("entry").isNotNull()).distinct()
-    bounded = vocab.limit(max_vocabulary + 1).agg(F.array_sort(F.collect_list("entry")).alias("entries"))
-    entries = bounded.select(
-        F.when(
-            F.size("entries") > max_vocabulary,
-            F.raise_error(F.lit(f"vocabulary has more than {max_vocabulary} entries")),
-        ).otherwise(F.col("entries"))
-    ).scalar()
-    s = F.col(spelling_col)
-    nearest = F.array_min(F.transform("_entries", lambda v: F.struct(F.levenshtein(s, v).alias("d"), v.alias("v"))))
-    out = df.withColumn("_entries", entries).withColumn("_nearest", nearest)
-    return out.withColumns(
-        {
-            "corrected": F.when(F.col("_nearest.d") <= max_distance, F.col("_nearest.v")).otherwise(s),
-            "distance": F.col("_nearest.d").cast("int"),
-        }
-    ).drop("_entries", "_nearest")
+    without = F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.concat(F.left(text, i - 1), F.substring(text, i + 1, F.char_length(text))))
+    return F.when(text == "", F.array(text)).otherwise(F.array_distinct(F.concat(F.array(text), without)))
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    best = F.min(F.struct(F.levenshtein("spelling", "entry").alias("distance"), "entry")).alias("best")
+    return pairs.groupBy("spelling").agg(best).select("spelling", "best.*")
 
 
 def correct_spellings(
-    spellings: DataFrame,
-    vocabulary: DataFrame,
-    spelling_col: str = "spelling",
-    entry_col: str = "entry",
-    max_distance: int = 1,
-    max_vocabulary: int = MAX_VOCABULARY,
+    spellings: DataFrame, vocabulary: DataFrame, spelling_col: str = "spelling", entry_col: str = "entry", with_distance: bool = True
 ) -> DataFrame:
-    """``(spelling, corrected, distance)`` for each distinct spelling; see :func:`with_nearest_entry`.
-
-    Both inputs are reduced to distinct values first, so the work is (distinct spellings) x
-    (distinct entries) regardless of how many rows carry them.
+    """``(spelling, corrected, distance)`` for each distinct spelling: the nearest vocabulary entry
+    within one edit, else the spelling itself, and the edits to the nearest entry.
+
+    Ties go to the alphabetically first entry. Entries within one edit are found by a join on
+    shortened texts, whatever the vocabulary's size. Only the distance of the other spellings needs
+    a comparison with all entries; it is done in slices of the vocabulary, spread over the tasks and
+    reduced to one row per spelling in each. Without ``with_distance`` it is left out, and their
+    distance is null. It is also null for a null spelling and for an empty vocabulary.
     """
     distinct = spellings.select(F.col(spelling_col).alias("spelling")).distinct()
-    return with_nearest_entry(distinct, vocabulary, "spelling", entry_col, max_distance, max_vocabulary)
+    entries = vocabulary.select(F.col(entry_col).alias("entry")).where(F.col("entry").isNotNull()).distinct()
+    keyed = distinct.select("spelling", F.explode(_shortened(F.col("spelling"))).alias("key"))
+    pairs = keyed.join(entries.select("entry", F.explode(_shortened(F.col("entry"))).alias("key")), "key")
+    found = _nearest(pairs.where(F.levenshtein("spelling", "entry") <= 1))
+    if with_distance:
+        far = distinct.where(F.col("spelling").isNotNull()).join(found, "spelling", "left_anti")
+        sliced = far.select("spelling", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
+        every = sliced.join(entries.withColumn("slice", F.pmod(F.xxhash64("entry"), F.lit(SLICES)).cast("int")), "slice")
+        found = found.unionByName(_nearest(every))
+    near = F.when(F.col("distance") <= 1, F.col("entry"))
+    return distinct.join(found, "spelling", "left").select("spelling", F.coalesce(near, "spelling").alias("corrected"), F.col("distance").cast("int").alias("distance"))
+
+
+def with_nearest_entry(df: DataFrame, vocabulary: DataFrame, with_distance: bool = True) -> DataFrame:
+    """Add ``corrected`` and ``distance`` to rows with a ``spelling``; see :func:`correct_spellings`."""
+    return df.join(correct_spellings(df, vocabulary, with_distance=with_distance), "spelling", "left")
 
 
 def count_by(df: DataFrame, key, name: str) -> DataFrame:
@@ -91,6 +80,11 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "n_rows
     return df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
+def repeated_combinations(df: DataFrame, count_name: str = "n_rows") -> DataFrame:
+    """Combinations of all columns held by more than one row, with their row counts; null equals null."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
+
+
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose non-null key repeats, all columns unchanged (a semi-join)."""
     return df.join(duplicate_keys(df, keys).select(*keys), list(keys), "left_semi")

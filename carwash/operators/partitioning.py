@@ -6,19 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism)
-    before CPU-heavy row work, when the scan yields fewer partitions than that.
-
-    Large inputs already arrive in many splits and are returned unchanged (no shuffle); a small
-    file with few row groups would otherwise keep most cores idle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Spread rows round-robin over exactly ``n`` partitions, rows unchanged."""
     return df.repartition(n)

@@ -106,9 +106,10 @@ def value_counts_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_share(df: DataFrame, count_col: str, name: str, scale: float = 1.0, within: Sequence[str] = ()) -> DataFrame:
     """Add ``count / total`` (times ``scale``), the total taken over ``within`` groups or the whole.
 
-    Used on already-aggregated (small) tables, so the window's partitions are small.
+    Used on already aggregated tables. The total of the whole is a one-row aggregate, so no task
+    has to hold all groups.
     """
-    total = F.sum(count_col).over(Window.partitionBy(*within)) if within else F.sum(count_col).over(Window.partitionBy())
+    total = F.sum(count_col).over(Window.partitionBy(*within)) if within else df.agg(F.sum(count_col)).scalar()
     return df.withColumn(name, F.lit(scale) * F.col(count_col) / total)
 
 

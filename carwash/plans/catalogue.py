@@ -31,10 +31,10 @@ def offers(catalogue: DataFrame) -> DataFrame:
     return clean.drop_header_rows(catalogue, "marque")
 
 
-def brand_corrections(catalogue: DataFrame, parsed_ratings: DataFrame) -> DataFrame:
+def brand_corrections(catalogue: DataFrame, parsed_ratings: DataFrame, with_distance: bool = False) -> DataFrame:
     """``(spelling, corrected, distance)`` per distinct catalogue brand spelling."""
     spellings = offers(catalogue).select(T.lower_trim("marque").alias("spelling"))
-    return match.correct_spellings(spellings, parsed_ratings.select(F.col("marque").alias("entry")))
+    return match.correct_spellings(spellings, parsed_ratings.select(F.col("marque").alias("entry")), with_distance=with_distance)
 
 
 def catalogue_category(length, power, seats, price, rule_set=rules.CATALOGUE_RULES, default=rules.CATALOGUE_DEFAULT):
@@ -125,7 +125,7 @@ FROM grouped g LEFT JOIN brand b ON g.marque = b.marque"""
 def correct_catalogue_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest emission brand (within one edit) of each distinct catalogue brand spelling."""
     parsed = emissions.landed_parsed(spark, data_dir)
-    return brand_corrections(tables.read_input(spark, data_dir, "car_catalogue"), parsed)
+    return brand_corrections(tables.read_input(spark, data_dir, "car_catalogue"), parsed, with_distance=True)
 
 
 CORRECT_CATALOGUE_BRANDS_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')},
@@ -133,6 +133,27 @@ CORRECT_CATALOGUE_BRANDS_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emission
 SELECT spelling, corrected, distance FROM corrected"""
 
 
+def duplicate_catalogue_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers listed more than once, comparing all columns after cleaning brand, model and length."""
+    catalogue = tables.read_input(spark, data_dir, "car_catalogue")
+    mapping = brand_corrections(catalogue, emissions.landed_parsed(spark, data_dir))
+    cleaned = offers(catalogue).withColumn("spelling", T.lower_trim("marque")).join(mapping, "spelling", "left")
+    return match.repeated_combinations(
+        cleaned.select(
+            F.col("corrected").alias("marque"), T.lower_trim("nom").alias("modele"), "puissance",
+            T.repair_replacement_char("longueur").alias("longueur"), "nbplaces", "nbportes", "couleur", "occasion", "prix",
+        )
+    )
+
+
+DUPLICATE_CATALOGUE_OFFERS_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')},
+{S.brand_correction('car_catalogue', "lower(trim(marque, ' '))", "marque IS NOT NULL AND marque <> 'marque'")}
+SELECT k.corrected AS marque, lower(trim(c.nom, ' ')) AS modele, c.puissance, {_CAT_LENGTH} AS longueur,
+  c.nbplaces, c.nbportes, c.couleur, c.occasion, c.prix, count(*) AS n_rows
+FROM car_catalogue c JOIN corrected k ON lower(trim(c.marque, ' ')) = k.spelling
+WHERE c.marque <> 'marque' GROUP BY ALL HAVING count(*) > 1"""
+
+
 def label_catalogue_rules_c(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue offers labelled with the catalogue rules read backwards, null when none matches."""
     df = offers(tables.read_input(spark, data_dir, "car_catalogue"))

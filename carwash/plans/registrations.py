@@ -188,12 +188,12 @@ FROM registrations WHERE registered_at IS NOT NULL GROUP BY ALL"""
 def brand_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations and market share per brand, spellings corrected against the emission brands.
 
-    Rows are counted per raw spelling first; the correction runs on those counts (one row per
-    spelling), so the table is scanned once and never joined.
+    Rows are counted per raw spelling first; the correction is joined to those counts, one row per
+    spelling.
     """
     counts = registrations(spark, data_dir).groupBy(brand().alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
     vocab = emissions.landed_parsed(spark, data_dir).select(F.col("marque").alias("entry"))
-    corrected = match.with_nearest_entry(counts, vocab)
+    corrected = match.with_nearest_entry(counts, vocab, with_distance=False)
     per_brand = corrected.groupBy(F.col("corrected").alias("brand")).agg(F.sum("n").cast("bigint").alias("n_rows"))
     return profile.with_share(per_brand, "n_rows", "share")
 
@@ -248,7 +248,8 @@ SELECT nb AS n_buyer_plates, nr AS n_registration_plates, nc AS n_common,
 def category_mix_by_family_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of vehicle categories within each family status of deduplicated, canonical customers."""
     people = customers.one_per_plate(customers.normalize_family_status(spark, data_dir)).select("immatriculation", "situationfamiliale")
-    vehicles = latest_per_plate(registrations(spark, data_dir)).select(F.col("plate").alias("immatriculation"), client_category().alias("categorie"))
+    needed = registrations(spark, data_dir).select("_id", "ingested_at", "immatriculation", "longueur", "nbplaces", "prix")
+    vehicles = latest_per_plate(needed).select(F.col("plate").alias("immatriculation"), client_category().alias("categorie"))
     counts = people.join(vehicles, "immatriculation").groupBy("situationfamiliale", "categorie").agg(F.count(F.lit(1)).alias("n_rows"))
     return profile.with_share(counts, "n_rows", "share", within=["situationfamiliale"])
 

@@ -43,6 +43,19 @@ def lake_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([lake_dir(spark), *parts])
 
 
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A place that later applications find again: the same folder without the application's id."""
+    explicit = spark.conf.get(LAKE_DIR_CONF, None)
+    return "/".join([explicit.rstrip("/") if explicit else f"{shared_dir(spark)}/carwash", *parts])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name for one run of a job (never reused, so never needs clearing)."""
     return lake_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")

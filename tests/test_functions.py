@@ -161,3 +161,12 @@ def test_rows_at_extremes_counts_ties_and_both(spark):
 def test_text_to_boolean(spark):
     df = one_col(spark, ["True", " false ", "yes", "0", "maybe", None])
     assert values(df, T.text_to_boolean("v")) == [True, False, True, False, None, None]
+
+
+def test_correction_against_a_large_vocabulary(spark):
+    entries = spark.range(120_000).select(F.concat(F.lit("brand"), F.lpad(F.col("id").cast("string"), 8, "0"), F.lit("x")).alias("entry"))
+    spellings = one_col(spark, ["brand00000007", "brand00119999x", "brand0011999x", "", None]).withColumnRenamed("v", "spelling")
+    got = {r.spelling: (r.corrected, r.distance) for r in match.correct_spellings(spellings, entries).collect()}
+    assert got == {
+        "brand00000007": ("brand00000007x", 1), "brand00119999x": ("brand00119999x", 0), "brand0011999x": ("brand00011999x", 1), "": ("", 14), None: (None, None),
+    }
