@@ -86,7 +86,7 @@ def characters(words: list[str]) -> np.ndarray:
 @dataclass
 class PieceCodec:
     model: PieceModel
-    words: dict[str, np.ndarray] = field(default_factory=dict)
+    words: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self):
         m = self.model
@@ -184,7 +184,9 @@ class PieceCodec:
                 unknown = set(row[ids < 0].tolist())
                 for k, w in enumerate(part):
                     own_ids = ids[first[k] : first[k + 1]]
-                    self.words[w] = self.with_bytes(w, own_ids, at[first[k] : first[k + 1]]) if k in unknown else own_ids
+                    if k in unknown:
+                        own_ids = self.with_bytes(w, own_ids, at[first[k] : first[k + 1]])
+                    self.words[w] = own_ids.tobytes()
 
     def with_bytes(self, word: str, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         parts = [[i] if i >= 0 else self.byte_ids[list(word[p].encode("utf-8", "replace"))] for i, p in zip(ids, at)]
@@ -202,10 +204,10 @@ class PieceCodec:
 
     def encode_cut(self, group: list[list[str]]) -> list[np.ndarray]:
         self.learn(set().union(*group))
-        return [np.concatenate([self.words[w] for w in words]) if words else np.empty(0, np.int32) for words in group]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in group]
 
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.bytes.__getitem__, np.asarray(ids, np.int32).tolist())).decode("utf-8", "replace")[1:]
 
 
 def codec_of(model: PieceModel) -> PieceCodec:
@@ -222,7 +224,8 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series(codec_of(shared.value).encode(texts), dtype=object)
 
-    return F.pandas_udf(encoded, "array<int>")(text)
+    # Otherwise Spark would encode anew for each expression that uses the ids.
+    return F.pandas_udf(encoded, "array<int>").asNondeterministic()(text)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
