@@ -330,8 +330,8 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _NORM_BOTH = f"""SELECT * REPLACE ({_STATUS_EXPR} AS situationfamiliale) FROM (
   SELECT * FROM ({_NORM_SEX}) WHERE {SEX_KNOWN_SQL})"""
-_NORM_BOTH_KNOWN = f"SELECT * FROM ({_NORM_BOTH}) WHERE {_STATUS_KNOWN}"
-INDEX_CATEGORIES_SQL = f"""WITH n AS ({_NORM_BOTH_KNOWN}),
+NORMALIZED_FOR_INDEXING_SQL = f"SELECT * FROM ({_NORM_BOTH}) WHERE {_STATUS_KNOWN}"
+INDEX_CATEGORIES_SQL = f"""WITH n AS ({NORMALIZED_FOR_INDEXING_SQL}),
 c AS (SELECT 'sexe' AS column_name, sexe AS value, count(*) AS n_rows FROM n WHERE sexe IS NOT NULL GROUP BY sexe
       UNION ALL SELECT 'situationfamiliale', situationfamiliale, count(*) FROM n WHERE situationfamiliale IS NOT NULL GROUP BY situationfamiliale)
 SELECT column_name, value, n_rows, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) - 1 AS INTEGER) AS idx FROM c"""
@@ -351,7 +351,7 @@ def one_hot_family_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("immatriculation", "idx", slots.alias("slots"))
 
 
-ONE_HOT_FAMILY_STATUS_SQL = f"""WITH n AS ({_NORM_BOTH_KNOWN}),
+ONE_HOT_FAMILY_STATUS_SQL = f"""WITH n AS ({NORMALIZED_FOR_INDEXING_SQL}),
 c AS (SELECT situationfamiliale, count(*) AS n_rows FROM n GROUP BY situationfamiliale),
 i AS (SELECT situationfamiliale, CAST(row_number() OVER (ORDER BY n_rows DESC, situationfamiliale) - 1 AS INTEGER) AS idx FROM c),
 k AS (SELECT count(*) AS k FROM c)

@@ -97,14 +97,14 @@ def emission_global_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_means(with_short_model(landed_parsed(spark, data_dir)))
 
 
-_GLOBAL_MEANS_CTE = f"""per_word AS (
+GLOBAL_MEANS_CTE = f"""per_word AS (
   SELECT {", ".join(f"{S.round_half_up(f'avg({m})', 0)} AS {m}" for m in MEASURES)}
   FROM shortened GROUP BY split_part(modele_court, ' ', 1)
 ), global_means AS (
   SELECT {", ".join(f"{S.round_half_up(f'avg({m})', 2)} AS {m}" for m in MEASURES)} FROM per_word
 )"""
 
-EMISSION_GLOBAL_MEANS_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')}, {S.SHORTENED_EMISSIONS}, {_GLOBAL_MEANS_CTE}
+EMISSION_GLOBAL_MEANS_SQL = f"""WITH {S.LANDED_EMISSIONS}, {S.parsed_emissions('landed')}, {S.SHORTENED_EMISSIONS}, {GLOBAL_MEANS_CTE}
 SELECT * FROM global_means"""
 
 

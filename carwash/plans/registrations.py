@@ -349,8 +349,15 @@ CLIENT_VEHICLE_COLUMNS = (
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of registrations joined to deduplicated customers that hold at most one value."""
     regs = registrations(spark, data_dir).drop("_id").withColumn("immatriculation", plate())
-    joined = regs.join(customers.dedupe_buyers_by_plate(spark, data_dir), "immatriculation")
-    counts = profile.distinct_counts(joined, CLIENT_VEHICLE_COLUMNS, count_null=False)
+    people = customers.dedupe_buyers_by_plate(spark, data_dir)
+    # A join repeats values but adds none, so each table's columns are counted on its own matching rows.
+    vehicle_side = regs.join(people.select("immatriculation"), "immatriculation", "left_semi")
+    customer_side = people.join(regs.select("immatriculation"), "immatriculation", "left_semi")
+    vehicle_columns = [c for c in CLIENT_VEHICLE_COLUMNS if c in regs.columns]
+    customer_columns = [c for c in CLIENT_VEHICLE_COLUMNS if c not in regs.columns]
+    counts = profile.distinct_counts(vehicle_side, vehicle_columns, count_null=False).unionByName(
+        profile.distinct_counts(customer_side, customer_columns, count_null=False)
+    )
     return counts.withColumn("is_constant", F.col("n_distinct") <= 1)
 
 
@@ -394,7 +401,7 @@ def quarantine_invalid_registrations(spark: SparkSession, data_dir: str) -> Data
     for table, flag in (("registrations_clean", "true"), ("registrations_quarantine", "false")):
         spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
         spark.sql(f"CREATE TABLE {db}.{table} ({schema}) USING parquet LOCATION '{path}/accepted={flag}'")
-    return spark.read.parquet(path).select(F.col("_id.oid").alias("oid"), F.col("accepted").cast("boolean"), "reason")
+    return spark.read.schema(validated.schema).parquet(path).select(F.col("_id.oid").alias("oid"), F.col("accepted").cast("boolean"), "reason")
 
 
 QUARANTINE_INVALID_REGISTRATIONS_SQL = f"""SELECT _id.oid AS oid, reason IS NULL AS accepted, reason FROM (
@@ -423,6 +430,40 @@ RETYPE_OCCASION_SQL = """SELECT _id, immatriculation, CASE
   WHEN lower(trim(occasion, ' ')) IN ('false', '0', 'f', 'n', 'no') THEN false END AS occasion FROM registrations"""
 
 
+def build_vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicle each plate carried from when to when, in successive periods without gaps.
+
+    Documents that say the same (loaded again, or spelt differently) are counted together first, so
+    the windows run over a plate's distinct events only. Rows without a plate, brand, model or
+    registration time are left out.
+    """
+    seen = registrations(spark, data_dir).select(
+        plate().alias("plate"), "registered_at", brand().alias("marque"), T.lower_trim("nom").alias("modele")
+    )
+    events = seen.dropna().groupBy(*seen.columns).agg(F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("plate").orderBy("registered_at", "marque", "modele")
+    vehicle = F.struct("marque", "modele")
+    changed = F.coalesce((vehicle != F.lag(vehicle).over(in_order)).cast("int"), F.lit(1))
+    numbered = events.withColumn("changed", changed).withColumn("period", F.sum("changed").over(in_order).cast("int"))
+    periods = numbered.groupBy("plate", "period", "marque", "modele").agg(
+        F.min("registered_at").alias("valid_from"), F.sum("n").alias("n_documents")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("plate").orderBy("period"))
+    return periods.select("plate", "period", "marque", "modele", "valid_from", until.alias("valid_to"), "n_documents")
+
+
+BUILD_VEHICLE_HISTORY_SQL = f"""SELECT plate, CAST(period AS INTEGER) AS period, marque, modele, min(registered_at) AS valid_from,
+  lead(min(registered_at)) OVER (PARTITION BY plate ORDER BY period) AS valid_to, count(*) AS n_documents
+FROM (
+  SELECT *, sum(changed) OVER (PARTITION BY plate ORDER BY registered_at, marque, modele ROWS UNBOUNDED PRECEDING) AS period
+  FROM (
+    SELECT *, CASE WHEN marque = lag(marque) OVER w AND modele = lag(modele) OVER w THEN 0 ELSE 1 END AS changed
+    FROM (SELECT {_PLATE} AS plate, {_BRAND} AS marque, lower(trim(nom, ' ')) AS modele, registered_at FROM registrations)
+    WHERE plate IS NOT NULL AND marque IS NOT NULL AND modele IS NOT NULL AND registered_at IS NOT NULL
+    WINDOW w AS (PARTITION BY plate ORDER BY registered_at, marque, modele)))
+GROUP BY plate, period, marque, modele"""
+
+
 def monthly_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month of registration: rows and share of each client-side vehicle category.
 

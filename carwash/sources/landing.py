@@ -175,3 +175,20 @@ def refresh_lake(spark: SparkSession, inputs: LakeInputs) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+def reset_and_reload_tables(spark: SparkSession, inputs: LakeInputs) -> DataFrame:
+    """Load the landed source tables, empty them and load them afresh; row counts after each step."""
+    db = session.ensure_database(spark)
+    loads = {
+        "registrations": lambda: land_registrations(spark, inputs.data_dir),
+        "buyers": lambda: load_customer_file(spark, inputs.buyers_csv, db),
+        "emission_ratings": lambda: emissions.land_emission_ratings(spark, inputs.data_dir),
+    }
+    report = []
+    for name, load in loads.items():
+        before = load().count()
+        tables.table_reset(spark, f"{db}.{name}")
+        emptied = spark.table(f"{db}.{name}").count()
+        report.append((name, before, emptied, load().count()))
+    return spark.createDataFrame(report, "table_name string, n_before bigint, n_emptied bigint, n_reloaded bigint")

@@ -104,11 +104,11 @@ def managed_table_load(
 
 
 def table_reset(spark: SparkSession, name: str, drop: bool = False) -> None:
-    """Empty a managed table, or drop any table, ahead of a reload."""
+    """Empty a table, which keeps its columns and its place in the catalog, or drop it, ahead of a reload."""
     if drop:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     elif table_exists(spark, name):
-        spark.sql(f"TRUNCATE TABLE {name}")
+        spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
 
 
 def keep_latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
