@@ -37,6 +37,7 @@ MAGIC = b"\x1f\x8b\x08"
 BLOCK = 1 << 20
 RANGE_BYTES = 32 << 20
 ARCHIVE_BYTES = 1 << 30
+READING_TASKS = 50_000  # from here on, a task reads several ranges
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
 
@@ -186,7 +187,9 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
 
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint")))
     ranges = archives.select("path", starts.alias("start"))
-    return ranges.repartition(F.col("path"), F.col("start")).mapInPandas(read, RECORD)
+    # The list of ranges is tiny, so without a stated number Spark would merge it into one task.
+    tasks = max(1, min(ranges.count(), READING_TASKS))
+    return ranges.repartition(tasks, "path", "start").mapInPandas(read, RECORD)
 
 
 def with_first_copy(pages: DataFrame, key: str, payload: str) -> DataFrame:
