@@ -7,13 +7,13 @@ checkpoint folder, so no document is lost or processed twice.
 
 The current vehicle per plate is upserted log-structured: each batch appends its own change set
 and periodic compactions write snapshots, so a batch costs what it holds, not what the table
-holds. The daily counts are kept in the state store and written the same way, each batch
-emitting only the days and brands it changed. A replayed batch rewrites its own output, which
-makes both idempotent.
+holds. The daily counts are written the same way, each batch adding its own counts, so no state
+grows with the stream. A replayed batch rewrites its own output, which makes both idempotent.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -66,15 +66,24 @@ def _version_dir(table_dir: str, batch_id: int) -> str:
     return f"{table_dir.rstrip('/')}/v={batch_id}"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None where none was ever completed. Other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_versioned(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
     """The latest complete version of a versioned table (optionally the latest before a batch).
 
     Versions are folders ``v=<batch id>``; a version becomes visible only when its write job
     commits, so a crashed write is never read. Returns None when no version exists yet.
     """
-    try:
-        versions = spark.read.parquet(table_dir)
-    except AnalysisException:
+    versions = read_if_written(spark, table_dir)
+    if versions is None:
         return None
     if before is not None:
         versions = versions.where(F.col("v") < before)
@@ -112,16 +121,18 @@ def merge_current(current: DataFrame | None, batch: DataFrame, already_current:
 
 def read_log(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None) -> DataFrame | None:
     """A log-structured table: the latest snapshot plus every change set written after it (only
-    those up to batch ``upto`` when given), combined by ``merge``."""
-    snapshot = read_versioned(spark, f"{table_dir}/snapshot", before=None if upto is None else upto + 1)
-    try:
-        changes = spark.read.parquet(f"{table_dir}/changes")
-    except AnalysisException:
+    those up to batch ``upto`` when given), combined by ``merge``.
+
+    With ``upto``, the snapshot is older than that batch: a replayed batch replaces its own one.
+    """
+    snapshot = read_versioned(spark, f"{table_dir}/snapshot", before=upto)
+    changes = read_if_written(spark, f"{table_dir}/changes")
+    if changes is None:
         return snapshot
     if snapshot is not None:
         versions = spark.read.parquet(f"{table_dir}/snapshot")
         if upto is not None:
-            versions = versions.where(F.col("v") <= upto)
+            versions = versions.where(F.col("v") < upto)
         changes = changes.where(F.col("batch") > F.coalesce(versions.agg(F.max("v")).scalar(), F.lit(-1)))
     if upto is not None:
         changes = changes.where(F.col("batch") <= upto)
@@ -177,17 +188,36 @@ LATE_AFTER = "INTERVAL 7 DAYS"
 
 
 def daily_brand_counts(rows: DataFrame) -> DataFrame:
-    """Per (UTC day of registration, brand): on-time rows and late rows (loaded > 7 days after)."""
+    """Per (UTC day of registration, brand): on-time rows, late rows (loaded > 7 days after), newest load time."""
     late = F.col("ingested_at") > F.col("registered_at") + F.expr(LATE_AFTER)
     dated = rows.where(F.col("registered_at").isNotNull())
     return dated.groupBy(R.utc_day("registered_at").alias("day"), T.lower_trim("marque").alias("brand")).agg(
-        F.count_if(~late | late.isNull()).alias("n_on_time"), F.count_if(late).alias("n_late")
+        F.count_if(~late | late.isNull()).alias("n_on_time"), F.count_if(late).alias("n_late"), F.max("ingested_at").alias("newest")
     )
 
 
 def merge_daily_counts(rows: DataFrame) -> DataFrame:
-    """Combine daily count rows: counts per (day, brand) only grow, so the latest is the largest."""
-    return rows.groupBy("day", "brand").agg(F.max("n_on_time").alias("n_on_time"), F.max("n_late").alias("n_late"))
+    """Add up the daily counts of several batches."""
+    return rows.groupBy("day", "brand").agg(
+        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), F.max("newest").alias("newest")
+    )
+
+
+def write_final_days(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Write the on-time counts of the days that this batch made final to ``final/batch=<id>``.
+
+    A day is final once a document was loaded seven days after its end. Each batch writes the days
+    between the last final day before it and the one after it, so each day is written once.
+    """
+    last_final = F.date_sub(R.utc_day(F.max("newest")), 8)
+    counts = read_log(spark, table_dir, merge_daily_counts, upto=batch_id)
+    until = counts.agg(last_final).first()[0]
+    after = read_log(spark, table_dir, merge_daily_counts, upto=batch_id - 1).agg(last_final).first()[0]
+    ended = F.col("day") <= F.lit(until)
+    if after is not None:
+        ended = ended & (F.col("day") > F.lit(after))
+    final = counts.where(ended & (F.col("n_on_time") > 0)).select("day", "brand", "n_on_time")
+    final.write.mode("overwrite").parquet(f"{table_dir}/final/batch={batch_id}")
 
 
 def daily_counts_stream(
@@ -196,18 +226,19 @@ def daily_counts_stream(
 ) -> None:
     """Maintain daily brand counts from the stream.
 
-    The counts live in the state store (one entry per day and brand); each batch emits only the
-    groups it changed (update mode) as a change set, and periodic compactions write snapshots.
-    Read the table with :func:`read_daily_counts`.
+    Each batch writes its own counts as a change set, and periodic compactions add them up in
+    snapshots; :func:`read_daily_counts` gives the counts so far, whatever the order of arrival.
+    :func:`read_final_counts` gives the on-time counts of final days only. Those expect batches
+    to arrive in order of load time.
     """
-    counts = daily_brand_counts(registration_stream(spark, source_dir, files_per_batch=files_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_log(spark, batch, table_dir, batch_id, compact_every, merge_daily_counts)
+        write_log(spark, daily_brand_counts(batch), table_dir, batch_id, compact_every, merge_daily_counts)
+        write_final_days(spark, table_dir, batch_id)
 
     q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        registration_stream(spark, source_dir, files_per_batch=files_per_batch)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -217,7 +248,14 @@ def daily_counts_stream(
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The daily brand counts written by :func:`daily_counts_stream`."""
-    return read_log(spark, table_dir, merge_daily_counts)
+    counts = read_log(spark, table_dir, merge_daily_counts)
+    return None if counts is None else counts.drop("newest")
+
+
+def read_final_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """On-time counts per day and brand of the days that can no longer change."""
+    final = read_if_written(spark, f"{table_dir}/final")
+    return None if final is None else final.drop("batch")
 
 
 # Stream-static join ----------------------------------------------------------------------------
@@ -264,11 +302,36 @@ def client_vehicle_stream(
 # Batch merge -----------------------------------------------------------------------------------
 
 
-def merge_into_current(spark: SparkSession, table_dir: str, batch: DataFrame, version: int) -> DataFrame:
-    """Merge a batch of documents into the current-vehicle table as a new version; returns it.
+def merge_into_current(spark: SparkSession, table_dir: str, batch: DataFrame, version: int, parts: int = 64) -> DataFrame:
+    """Merge a batch of documents into the current-vehicle table and return the table.
+
+    Plates are updated when the batch holds a later document, new plates are inserted. The table is
+    partitioned by a hash of the plate into ``parts`` (fixed for a table; thousands for a large one),
+    and only partitions with a changed plate are written again; a repeated batch writes nothing.
 
-    Existing plates are updated when the batch holds a later document, new plates are inserted.
+    The new partitions are first completed beside the table, under ``<table_dir>-merges/<version>``.
+    If a run dies while it replaces partitions, merging again under the same version restores them.
+    Those folders can be deleted once the merge has returned.
     """
-    merged = merge_current(read_versioned(spark, table_dir), batch)
-    write_version(merged, table_dir, version)
-    return read_versioned(spark, table_dir)
+    merges = f"{table_dir.rstrip('/')}-merges/{version}"
+    part = F.pmod(F.xxhash64("plate"), F.lit(parts)).cast("int")
+    merged = current_vehicles(batch)
+    begun = read_if_written(spark, merges)
+    if begun is not None:
+        merged = merge_current(begun.select(*CURRENT_VEHICLE_COLUMNS), merged, already_current=True)
+    table = read_if_written(spark, table_dir)
+    if table is not None:
+        order = F.struct("ingested_at", "oid")
+        known = table.select("plate", order.alias("known"))
+        newer = merged.join(known, "plate", "left").where(F.col("known").isNull() | (order > F.col("known"))).drop("known")
+        changed = [r[0] for r in newer.select(part).distinct().collect()]  # at most ``parts`` numbers
+        if not changed:
+            return table.select(*CURRENT_VEHICLE_COLUMNS)
+        merged = merge_current(table.where(F.col("part").isin(changed)).select(*CURRENT_VEHICLE_COLUMNS), newer, already_current=True)
+    complete = f"{merges}/attempt={uuid.uuid4().hex}"
+    merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(complete)
+    rows = read_if_written(spark, complete)
+    if rows is None:  # no plate at all
+        return merged
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_dir)
+    return spark.read.parquet(table_dir).select(*CURRENT_VEHICLE_COLUMNS)

@@ -74,3 +74,36 @@ def test_upsert_and_daily_counts_match_brute_force(spark):
         want_daily[key] = (on + (not late), lt + late)
     got_daily = {(r.day, r.brand): (r.n_on_time, r.n_late) for r in S.read_daily_counts(spark, f"{base}/daily").collect()}
     assert got_daily == want_daily
+
+    # A day is final once a document was loaded seven days after its end; each is written once.
+    newest = max(r[12] for r in everything)
+    want_final = {k: on for k, (on, _) in want_daily.items() if on and dt.datetime.combine(k[0], dt.time()) + dt.timedelta(days=8) <= newest}
+    final = S.read_final_counts(spark, f"{base}/daily").collect()
+    assert len(final) == len(want_final) > 0
+    assert {r.day for r in final} == {day for day, _ in want_final}
+
+
+def test_a_replayed_batch_replaces_its_snapshot(spark):
+    table = f"{session.scratch_path(spark, 'replay-test')}/table"
+    for batch_id in (0, 1, 1, 2):
+        rows = S.daily_brand_counts(spark.createDataFrame(_rows(batch_id * 30, 30), SCHEMA))
+        S.write_log(spark, rows, table, batch_id, 2, S.merge_daily_counts)
+    total = S.read_daily_counts(spark, table).selectExpr("sum(n_on_time + n_late) AS n").first()["n"]
+    assert total == 90
+
+
+def test_merge_writes_only_changed_partitions(spark):
+    table = f"{session.scratch_path(spark, 'merge-test')}/table"
+    rows = _rows(0, 120)
+
+    def merge(part, version):
+        merged = S.merge_into_current(spark, table, spark.createDataFrame(part, SCHEMA), version, parts=16)
+        return {r.plate: r.oid for r in merged.collect()}, set(spark.read.parquet(table).inputFiles())
+
+    first, files = merge(rows[:80], 0)
+    assert len(first) == 40
+    second, after = merge(rows[80:82], 1)
+    assert {p for p in first if first[p] != second[p]} == {r[1].strip().upper() for r in rows[80:82]}
+    assert files & after and files != after
+    assert merge(rows[80:82], 2) == (second, after)
+    assert merge([], 3) == (second, after)
