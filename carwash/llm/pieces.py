@@ -25,6 +25,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -36,9 +37,12 @@ from carwash.sources import tables
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
+BEGINNING = np.uint64(44)
 CELLS = 2_000_000  # most substrings looked up at once
-REMEMBERED = 500_000
-GROUP_CHARS = 2_000_000
+REMEMBERED = 300_000
+GROUP_CHARS = 1_000_000
+DIGITS = "0-9"
+SIGNS = r"\x00-\x09\x0b-\x1f!-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u2bff\u3000-\u3004"  # punctuation, controls and symbols
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 UNIGRAM = 1
 
@@ -70,6 +74,22 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
     )
 
 
+def word_pattern(pieces: list[str]) -> re.Pattern:
+    """Cuts a text into words that no piece crosses.
+
+    Spaces always start a word. Most models also keep line breaks, digits, signs and letters apart;
+    cutting between them as well leaves far fewer different words. Each cut is made only if no piece
+    holds both of its sides.
+    """
+    kinds, rest = [], " "
+    for kind in ("\n", DIGITS, SIGNS):
+        crossing = re.compile(f"[{kind}][^{kind}]|[^{kind}][{kind}]")
+        if not any(map(crossing.search, pieces)):
+            kinds.append(f"[{kind}]+")
+            rest += kind
+    return re.compile(f" *(?:{'|'.join([f'[^{rest}]+', *kinds])})| +")
+
+
 def prefix_hashes(chars: np.ndarray) -> np.ndarray:
     """Running polynomial hashes of each row, starting with 0 for no characters."""
     out = np.zeros((len(chars), chars.shape[1] + 1), np.uint64)
@@ -100,6 +120,8 @@ class PieceCodec:
         ids = np.concatenate([np.array(own) for own in by_length.values()])
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], ids[order]
+        self.begun = np.zeros(1 << 20, bool)  # whether any key starts with these 20 bits; spares most searches
+        self.begun[keys >> BEGINNING] = True
         self.longest = max(by_length)
         self.scores = np.array([*m.scores, -np.inf])  # the last one stands for "no piece"
         self.byte_ids = np.zeros(256, np.int32)
@@ -108,9 +130,7 @@ class PieceCodec:
             if kind == BYTE:
                 value = int(m.pieces[i][3:5], 16)
                 self.byte_ids[value], self.bytes[i] = i, bytes([value])
-        # No piece holds a line break in most models; cutting there too makes words shorter and more alike.
-        breaks = "" if any("\n" in m.pieces[i] for i in usable) else "\n"
-        self.cut = re.compile(rf"{breaks}| *[^ {breaks}]+| +" if breaks else r" *[^ ]+| +").findall
+        self.cut = word_pattern([m.pieces[i].lstrip(SPACE) for i in usable]).findall
         self.powers = BASE ** np.arange(self.longest + 1, dtype=np.uint64)
 
     def table(self, chars: np.ndarray) -> np.ndarray:
@@ -120,8 +140,10 @@ class PieceCodec:
         out = np.full((n, length, min(self.longest, length) + 1), -1, np.int32)
         for size in range(1, out.shape[2]):
             found = hashes[:, size:] - hashes[:, : length - size + 1] * self.powers[size]
+            word, start = np.nonzero(self.begun[found >> BEGINNING])
+            found = found[word, start]
             at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
-            out[:, : length - size + 1, size] = np.where(self.keys[at] == found, self.ids[at], -1)
+            out[word, start, size] = np.where(self.keys[at] == found, self.ids[at], -1)
         return out
 
     def viterbi(self, table: np.ndarray) -> np.ndarray:
@@ -172,21 +194,20 @@ class PieceCodec:
         for w in words:
             if w not in self.words:
                 by_length[len(w)].append(w)
-        for length, own in by_length.items():
+        for length, alike in by_length.items():
             step = max(1, CELLS // (length * min(self.longest, length)))
-            for i in range(0, len(own), step):
-                part = own[i : i + step]
+            for i in range(0, len(alike), step):
+                part = alike[i : i + step]
                 table = self.table(characters([w.replace(" ", SPACE) for w in part]))
                 sizes = (self.viterbi if self.model.unigram else self.merge)(table)
                 row, at = np.nonzero(sizes)
                 ids = table[row, at, sizes[row, at]]
                 first = np.searchsorted(row, np.arange(len(part) + 1))
-                unknown = set(row[ids < 0].tolist())
-                for k, w in enumerate(part):
-                    own_ids = ids[first[k] : first[k + 1]]
-                    if k in unknown:
-                        own_ids = self.with_bytes(w, own_ids, at[first[k] : first[k + 1]])
-                    self.words[w] = own_ids.tobytes()
+                packed = ids.tobytes()
+                self.words.update(zip(part, [packed[a:b] for a, b in pairwise((first * ids.itemsize).tolist())]))
+                for k in set(row[ids < 0].tolist()):
+                    own = slice(first[k], first[k + 1])
+                    self.words[part[k]] = self.with_bytes(part[k], ids[own], at[own]).tobytes()
 
     def with_bytes(self, word: str, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         parts = [[i] if i >= 0 else self.byte_ids[list(word[p].encode("utf-8", "replace"))] for i, p in zip(ids, at)]
@@ -238,9 +259,23 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.pandas_udf(decoded, "string")(ids)
 
 
+def encode_and_compare(text: Column | str, model: PieceModel) -> Column:
+    """``struct<ids, restored>`` of a text column: its ids, and whether they decode to exactly the text.
+
+    Both are done in one pass, so ids are not sent back to be decoded.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        codec = codec_of(shared.value)
+        ids = codec.encode(texts)
+        return pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+
+    return F.pandas_udf(coded, "ids array<int>, restored boolean").asNondeterministic()(text)
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every document, and whether they decode to exactly its text."""
-    model = read_model()
-    docs = tables.read_input(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("ids", encode("text", model))
-    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", (decode("ids", model) == F.col("text")).alias("restored"))
+    docs = tables.read_input(spark, data_dir, "documents").select("doc_id", "text")
+    coded = docs.select("doc_id", encode_and_compare("text", read_model()).alias("c"))
+    return coded.select("doc_id", F.size("c.ids").cast("bigint").alias("n_ids"), "c.ids", "c.restored")
