@@ -273,11 +273,11 @@ def pack(df: DataFrame, length: str = "length", capacity: int = CAPACITY) -> Dat
 
 
 def pack_all(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise and pack documents; each piece with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_json())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Tokenise and pack documents: each piece with its ids (little-endian unsigned 32-bit numbers) and its place."""
+    return pack(token_pieces(docs, tokenizer_json()))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the whole document table into sequences of 4096 tokens."""
-    return pack_all(spark, tables.read_input(spark, data_dir, "documents"), data_dir)
+    """The packing of the whole document table into sequences of 4096 tokens, with a checksum of each piece's ids."""
+    pieces = token_pieces(tables.read_input(spark, data_dir, "documents"), tokenizer_json())
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

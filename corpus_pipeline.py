@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that the stage before it
 kept; what it removes is gone for those after it. All stages but the last return the columns of
-their input.
+their input; the last returns the token ids of every kept document and their places in the sequences.
 """
 
 from __future__ import annotations

@@ -57,6 +57,17 @@ def test_long_texts_are_cut_and_others_kept_whole(spark):
     assert [(r["doc_id"], r["piece"], r["start"], r["length"]) for r in rows] == [(1, 0, 0, 8), (1, 1, 8, 8), (1, 2, 16, 5), (2, 0, 0, 1), (3, 0, 0, 2)]
 
 
+def test_packed_documents_keep_their_tokens(spark):
+    texts = {1: "the cat sat, far away", 2: None, 3: "word " * 5000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    packed = packing.pack_all(spark, docs, "").orderBy("doc_id", "piece").collect()
+    library = Tokenizer.from_str(packing.tokenizer_json())
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(r["ids"] for r in packed if r["doc_id"] == doc_id), "<u4")
+        assert ids.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, packing.END_TOKEN]
+    assert all(len(r["ids"]) == 4 * r["length"] and r["sequence_id"] is not None for r in packed)
+
+
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
