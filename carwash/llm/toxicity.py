@@ -39,7 +39,9 @@ TERMS = 4096
 SHORTEST, LONGEST = 3, 8
 BLOCK = 64
 NEIGHBOURS = 15
-CLEAR = 30.0  # least log-likelihood ratio of a term; chance alone reaches it about once in ten million terms
+# Least log-likelihood ratio of a term, chosen by cross-validation among 8 to 30 for the fewest wrong verdicts. Higher values
+# lose the terms of languages with few toxic examples, lower ones let chance terms block clean texts.
+CLEAR = 20.0
 THRESHOLD = 0.3
 WORD = re.compile(r"[^\W\d_]+")
 

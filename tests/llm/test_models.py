@@ -34,6 +34,18 @@ def test_classifiers_with_few_or_no_labels(spark, labels):
     assert all(0 <= r[0]["score"] <= 1 for r in docs.select(toxicity.toxicity_of(examples)).collect())
 
 
+def test_terms_of_a_rare_language_are_learnt(spark):
+    # All texts are made up for this test: 18 of the 100 toxic ones are in a language of their own,
+    # and no two clean ones share a word.
+    toxic = [f"canalla {i}" if i < 18 else f"scoundrel {i}" for i in range(100)]
+    texts = toxic + ["".join(chr(97 + int(digit)) for digit in str(1000 + i)[::-1]) for i in range(100)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    model = toxicity.learn(docs, docs.selectExpr("doc_id", "int(doc_id < 100) AS toxic"))
+    new = spark.createDataFrame([(1, "canalla", "x"), (2, "meadow", "x")], DOCS)
+    scores = [r[0]["score"] for r in new.orderBy("doc_id").select(toxicity.toxicity_of(model)).collect()]
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(2)
     vectors = [(i, int(rng.integers(2)), {int(t): int(rng.integers(1, 4)) for t in rng.choice(40, rng.integers(0, 9), False)}) for i in range(700)]
