@@ -1,14 +1,17 @@
 """Language-model scoring with Brown class-based bigrams.
 
 The probability of a word is that of its class after the previous word's class, times that of the
-word within its class. Every word belongs to a unit: the most frequent words are units of their own
-and all others share the units of their endings. Exchange clustering then assigns units to
-classes: each unit in turn moves to the class that raises the likelihood of the corpus most.
+word within its class. Every word seen at least ``LEAST`` times has a class learnt for it; rarer
+words share the classes of their endings. Classes are learnt in two steps:
 
-Only tables of fixed size reach the driver: the counts of ``FREQUENT`` words and the bigram counts
-of the units. The counts of all words stay in a Spark table that grows with the corpus. When texts
-are scored, the ``SENT`` most frequent words are looked up in a table sent to the tasks; the rest
-of each text's words are looked up by a join with the full table.
+1. exchange clustering of the most frequent words and the endings finds the classes: each in turn
+   moves to the class that raises the likelihood of the corpus most;
+2. in sweeps over the corpus, tasks count how often each word stands next to each class, and move
+   it to the class that makes these neighbours likeliest, until the likelihood hardly rises.
+
+The tables of neighbours stay in the tasks. The driver and each task hold the bigram counts of the
+classes and, for each word seen at least ``LEAST`` times, its hash, count and class (17 bytes). The
+counts of rarer words stay in a Spark table, which is joined when texts are scored.
 
 Words are runs of bytes other than ASCII white space, A to Z counting as a to z, and each text ends
 with one end token. All text is read as bytes, so any text is valid. Odd input: a null text counts
@@ -28,17 +31,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carwash.llm.common import checkpoint, in_fold
 from carwash.sources import tables
 
-FREQUENT = 700
+LEAST = 5
+FREQUENT = 700  # words that the first step clusters one by one
 ENDINGS = 323
 CLASSES = 64
-SENT = 500_000
 SWEEPS = 10
+ENOUGH = 0.005  # least rise of the log likelihood a token for which another sweep is made
+WORDS_A_GROUP = 4096  # words whose neighbours are added up together
+TOKENS_AT_ONCE = 2_000_000
 END = b" "  # no word holds a space, so the end token cannot be mistaken for one
 END_UNIT = 0
 ROWS_AT_ONCE = 200
@@ -52,10 +59,10 @@ def word_hash(word: bytes) -> int:
 
 def ending(word: bytes) -> int:
     """The shared unit of words with the same last letters."""
-    return 1 + FREQUENT + xxhash.xxh64_intdigest(word.decode("utf-8", "replace").rstrip(".,!?;:")[-2:].encode()) % ENDINGS
+    return 1 + xxhash.xxh64_intdigest(word.decode("utf-8", "replace").rstrip(".,!?;:")[-2:].encode()) % ENDINGS
 
 
-UNITS = 1 + FREQUENT + ENDINGS
+SHARED = 1 + ENDINGS  # units of the end token and the endings; those of single words follow
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -95,27 +102,110 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word", "unit").agg(F.sum("n").alias("n"))
 
 
-def count_bigrams(docs: DataFrame, units: dict[int, int]) -> np.ndarray:
-    """How often each unit follows each other one; every text starts after an end token."""
+def as_units(docs: DataFrame, words: Broadcast) -> DataFrame:
+    """The texts as runs of unit numbers (32 bits each), each run from one end token to another.
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(UNITS * UNITS, np.int64)
-        unit = Remembered(lambda w: units.get(word_hash(w)) or (ending(w) if w != END else END_UNIT))
+    ``words`` are the sorted hashes of the words with units of their own.
+    """
+
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = words.value
+
+        def number(word: bytes) -> int:
+            if word == END:
+                return END_UNIT
+            h = word_hash(word)
+            at = int(np.searchsorted(known, h))
+            return SHARED + at if at < len(known) and known[at] == h else ending(word)
+
+        unit = Remembered(number)
         for batch in batches:
             for i in range(0, len(batch), ROWS_AT_ONCE):
-                seq = array("q", [END_UNIT])
+                run = array("i", [END_UNIT])
                 for text in batch["text"].iloc[i : i + ROWS_AT_ONCE]:
-                    seq.extend(map(unit.__getitem__, words_of(text)))
-                seq = np.frombuffer(seq, np.int64)
-                total += np.bincount(seq[:-1] * UNITS + seq[1:], minlength=len(total))
+                    run.extend(map(unit.__getitem__, words_of(text)))
+                yield pd.DataFrame({"run": [run.tobytes()]})
+
+    return docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(numbered, "run binary")
+
+
+def count_bigrams(runs: DataFrame, kind: np.ndarray, kinds: int) -> np.ndarray:
+    """How often each kind of unit follows each other one; ``kind`` has the kind of every unit."""
+    shared = runs.sparkSession.sparkContext.broadcast(kind)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(kinds * kinds, np.int64)
+        for batch in batches:
+            for run in batch["run"]:
+                seq = shared.value[np.frombuffer(run, np.int32)].astype(np.int64)
+                total += np.bincount(seq[:-1] * kinds + seq[1:], minlength=len(total))
         at = np.flatnonzero(total)
         yield pd.DataFrame({"pair": at, "n": total[at]})
 
-    parts = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(counted, "pair bigint, n bigint")
-    rows = parts.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(UNITS * UNITS, np.int64)
+    rows = runs.mapInPandas(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(kinds * kinds, np.int64)
     out[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return out.reshape(UNITS, UNITS)
+    return out.reshape(kinds, kinds)
+
+
+def likelihood(between: np.ndarray) -> float:
+    """Log likelihood a token of the class bigrams, up to a constant that no move changes."""
+    ends = _xlogx(between.sum(0)).sum() + _xlogx(between.sum(1)).sum()
+    return float(_xlogx(between).sum() - ends) / max(1, between.sum())
+
+
+def move_words(runs: DataFrame, of: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """New classes of all units: for each one, the class that makes its neighbours' classes likeliest."""
+    classes = len(between)
+    groups = 1 + len(of) // WORDS_A_GROUP
+    span = -(-len(of) // groups) * 2 * classes  # cells of a group: each unit's next and previous classes
+    shared = runs.sparkSession.sparkContext.broadcast(of)
+
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for run in batch["run"]:
+                held.append(np.frombuffer(run, np.int32))
+                size += len(held[-1])
+                if size >= TOKENS_AT_ONCE:
+                    yield added(held)
+                    held, size = [], 0
+        if held:
+            yield added(held)
+
+    def added(held: list[np.ndarray]) -> pd.DataFrame:
+        cells = []
+        for run in held:
+            unit, kind = run.astype(np.int64), shared.value[run]
+            cell = unit % groups * span + unit // groups * (2 * classes)
+            cells += [cell[:-1] + kind[1:], cell[1:] + classes + kind[:-1]]
+        cell, n = np.unique(np.concatenate(cells), return_counts=True)
+        edges = np.searchsorted(cell, np.arange(groups + 1) * span)
+        rows = [(g, (cell[a:b] - g * span).astype(np.uint32).tobytes(), n[a:b].astype(np.uint32).tobytes()) for g, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pd.DataFrame(rows, columns=["group", "cells", "n"])
+
+    after, before = np.log(between.T + 0.5), np.log(between + 0.5)
+    sizes = np.log(between.sum(1) + 0.5) + np.log(between.sum(0) + 0.5)
+
+    def moved(key: tuple, blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(span)
+        for block in blocks:
+            for cells, n in zip(block["cells"], block["n"]):
+                total[np.frombuffer(cells, np.uint32)] += np.frombuffer(n, np.uint32)
+        total = total.reshape(-1, 2 * classes)
+        count = total[:, classes:].sum(1)
+        gain = total[:, :classes] @ after + total[:, classes:] @ before - count[:, None] * sizes
+        gain[:, 0] = -np.inf
+        old = shared.value[key[0] :: groups]
+        new = np.where(count[: len(old)] > 0, gain[: len(old)].argmax(1), old).astype(np.uint8)
+        yield pd.DataFrame({"group": [key[0]], "classes": [new.tobytes()]})
+
+    parts = runs.mapInPandas(neighbours, "group int, cells binary, n binary")
+    out = of.copy()
+    for r in parts.groupBy("group").applyInPandas(moved, "group int, classes binary").collect():
+        out[r["group"] :: groups] = np.frombuffer(r["classes"], np.uint8)
+    out[END_UNIT] = 0
+    return out
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -169,59 +259,53 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS)
 
 @dataclass
 class ClassModel:
-    """Log10 probabilities of the classes, and the counts of the most frequent words."""
+    """Log10 probabilities of the classes, and the counts and classes of the words."""
 
     total: int  # training tokens
     distinct: int
-    units: dict[int, int]
     of: np.ndarray  # class of each unit
     step: np.ndarray  # step[a, b]: class b after class a, less the size of class b's vocabulary
-    words: np.ndarray  # hashes of the most frequent words, sorted
+    words: np.ndarray  # sorted hashes of the words with units of their own
     counts: np.ndarray
 
 
-def most_frequent(counts: DataFrame, most: int = SENT) -> pd.DataFrame:
-    """``(word, n)`` of all words above the lowest count that at most ``most`` words reach, by falling count.
-
-    The limit comes from a histogram of counts on a logarithmic scale, so no task sends more than it has to.
-    """
-    step = F.floor(F.log2("n") * 8).cast("int")
-    total, limit = 0, None
-    for r in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
-        total += r["words"]
-        if total > most:
+def learn_classes(runs: DataFrame, counts: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each unit, and the bigram counts of the classes; ``counts`` and ``endings`` are those of the single words."""
+    top = np.argsort(-counts, kind="stable")[:FREQUENT]
+    first = np.concatenate([np.arange(SHARED), endings]).astype(np.int16)
+    first[SHARED + top] = SHARED + np.arange(len(top))
+    of = exchange(count_bigrams(runs, first, SHARED + FREQUENT)).astype(np.uint8)[first]
+    between = count_bigrams(runs, of, CLASSES)
+    for _ in range(SWEEPS):
+        new = move_words(runs, of, between)
+        then = count_bigrams(runs, new, CLASSES)
+        rise = likelihood(then) - likelihood(between)
+        if rise > 0:
+            of, between = new, then
+        if rise < ENOUGH:
             break
-        limit = r["step"]
-    chosen = counts.where(step >= limit) if limit is not None else counts.limit(0)
-    return chosen.select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+    return of, between
 
 
 def learn(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the ``text`` column, and the counts ``(word, unit, n)`` of all words."""
     counts = checkpoint(count_words(docs))
-    top = most_frequent(counts.where(F.col("unit") != END_UNIT))
-    units = {int(w): i + 1 for i, w in enumerate(top["word"].iloc[:FREQUENT])}
-    bigrams = count_bigrams(docs, units)
-    of = exchange(bigrams)
-
-    # Tokens and distinct words of each unit; frequent words leave the unit of their ending.
-    own = F.broadcast(counts.sparkSession.createDataFrame(list(units.items()) or [(0, 0)], "word bigint, own int"))
-    sized = counts.join(own, "word", "left").groupBy(F.coalesce(F.when(F.col("own") > 0, F.col("own")), "unit").alias("unit"))
-    tokens, distinct = np.zeros(UNITS), np.zeros(UNITS)
-    for r in sized.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
-        tokens[r["unit"]], distinct[r["unit"]] = r["n"], r["v"]
-    member = np.zeros((UNITS, CLASSES))
-    member[np.arange(UNITS), of] = 1
-    between = member.T @ bigrams @ member
-    share = (tokens @ member + 1) / (tokens.sum() + CLASSES)
+    single = (F.col("n") >= LEAST) & (F.col("unit") != END_UNIT)
+    own = counts.where(single).toPandas().sort_values("word")
+    words, n, endings = (own[c].to_numpy(np.int64) for c in ("word", "n", "unit"))
+    runs = checkpoint(as_units(docs, docs.sparkSession.sparkContext.broadcast(words)))
+    of, between = learn_classes(runs, n, endings)
+
+    # Tokens and distinct words of each class.
+    tokens, distinct = np.bincount(of[SHARED:], n, CLASSES), np.bincount(of[SHARED:], minlength=CLASSES).astype(float)
+    for r in counts.where(~single).groupBy("unit").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        tokens[of[r["unit"]]] += r["n"]
+        distinct[of[r["unit"]]] += r["v"]
+    share = (tokens + 1) / (tokens.sum() + CLASSES)
     step = np.log10((between + CLASSES * share) / (between.sum(1, keepdims=True) + CLASSES))
     # Each class keeps room for one unknown word, half as likely as a word seen once and a half times.
-    step -= np.log10(tokens @ member + 0.5 * (distinct @ member + 1))
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    model = ClassModel(
-        int(tokens.sum()), int(distinct.sum()), units, of, step, top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order]
-    )
-    return model, counts
+    step -= np.log10(tokens + 0.5 * (distinct + 1))
+    return ClassModel(int(tokens.sum()), int(distinct.sum()), of, step, words, n), counts
 
 
 def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -236,7 +320,9 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame, key: str = "doc
             return 0, end, 0
         h = word_hash(word)
         at = int(np.searchsorted(m.words, h))
-        return m.of[m.units.get(h) or ending(word)], m.counts[at] if at < len(m.words) and m.words[at] == h else -1, h
+        if at < len(m.words) and m.words[at] == h:
+            return m.of[SHARED + at], m.counts[at], h
+        return m.of[ending(word)], -1, h
 
     def walked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = shared.value

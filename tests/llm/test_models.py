@@ -66,7 +66,7 @@ def test_nearest_examples_equal_brute_force():
 
 
 def test_base_scores_equal_a_plain_count(spark, monkeypatch):
-    monkeypatch.setattr(perplexity, "SENT", 3)  # so that most words take the join
+    monkeypatch.setattr(perplexity, "LEAST", 7)  # so that most words take the join
     texts = ["the cat sat", "The cat ran\nfar", None, "", "x" * 9000, "the the the dog", "dog É é"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts * 3)], DOCS)
     train = docs.where("doc_id % 4 != 1")
@@ -82,6 +82,17 @@ def test_base_scores_equal_a_plain_count(spark, monkeypatch):
     assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in perplexity.score(docs, model, counts).collect())
 
 
+def test_words_of_one_ending_get_classes_of_their_own(spark):
+    # Made-up words: every text alternates between two kinds that share their ending; half of each kind is less frequent.
+    rng = np.random.default_rng(5)
+    pick = lambda: int(rng.integers(400) if rng.random() < 0.7 else 400 + rng.integers(400))
+    texts = [" ".join(f"{pick()}{kind}xx" for kind in "pq" * 20) for _ in range(1500)]
+    model, counts = perplexity.learn(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS))
+    new = spark.createDataFrame([(1, "500pxx 501qxx 502pxx 503qxx", "x"), (2, "500pxx 502pxx 501qxx 503qxx", "x")], DOCS)
+    usual, odd = (r["score"] for r in perplexity.score(new, model, counts).orderBy("doc_id").collect())
+    assert usual > odd + 1
+
+
 def test_classes_beat_word_counts_on_held_out_text(spark, small_dir):
     got = perplexity.score_documents(spark, small_dir).toPandas()
     held = got[got.held_out]
