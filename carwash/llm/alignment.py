@@ -23,7 +23,7 @@ import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,23 +59,21 @@ def gallop(short: Sequence[int], long: Sequence[int]) -> list[int]:
     return places
 
 
-def align(a: Sequence[int], b: Sequence[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+def align(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Groups and overlaps of two tokenizations of the same bytes, given the ends of their tokens.
 
-    Groups are the numbers of tokens of ``a`` and ``b`` before each common end; overlaps are pairs of token numbers.
+    The first two arrays hold the numbers of tokens of ``a`` and ``b`` before each common end, the other two the
+    numbers of the tokens in each overlapping pair.
     """
-    swapped = len(a) > len(b)
-    short, long = (b, a) if swapped else (a, b)
-    groups, links, first = [], [], 0
-    for i, place in enumerate(gallop(short, long)):
-        links += [(i, j) for j in range(first, place + 1)]
-        common = long[place] == short[i]
-        first = place + common
-        if common:
-            groups.append((i + 1, place + 1))
-    if swapped:
-        return [(j, i) for i, j in groups], [(j, i) for i, j in links]
-    return groups, links
+    if len(a) > len(b):
+        to_b, to_a, in_b, in_a = align(b, a)
+        return to_a, to_b, in_a, in_b
+    places = np.array(gallop(a.tolist(), b.tolist()), np.int64)
+    common = b[places] == a
+    first = np.concatenate([[0], places + common])[:-1]
+    n = places - first + 1
+    in_b = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+    return np.flatnonzero(common) + 1, places[common] + 1, np.repeat(np.arange(len(a)), n), in_b
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -105,24 +103,30 @@ class WordAligner:
         self.a, self.b = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
         self.a.encode_special_tokens = True
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(model)
-
-    def words(self, words: list[str]) -> Iterator[tuple[int, int, int, bytes, list[int]] | None]:
-        """``(tokens of a, tokens of b, groups, written groups, linked id pairs)``, or None where tokens don't give back the word."""
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            part = words[i : i + WORDS_AT_ONCE]
-            encoded = self.a.encode_batch_fast([" " + w for w in part], add_special_tokens=False)
-            for word, x, b in zip(part, encoded, self.b.encode(part, num_threads=1)):
-                a, whole = x.ids, b" " + word.encode()
-                parts_a, parts_b = [self.bytes_a[t] for t in a], [self.bytes_b[t] for t in b]
-                if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-                    yield None
-                    continue
-                groups, links = align(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
-                written, at_a, at_b = [], 0, 0
-                for to_a, to_b in groups:
-                    written.append(",".join(map(str, a[at_a:to_a])) + "|" + ",".join(map(str, b[at_b:to_b])))
-                    at_a, at_b = to_a, to_b
-                yield len(a), len(b), len(groups), ";".join(written).encode(), [a[i] << 32 | b[j] for i, j in links]
+        self.written = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+        """For each word its numbers of tokens of a and b, of groups and of overlaps, and its written groups; then the id pairs of all overlaps.
+
+        Where tokens don't give back the word, all of it is 0 or empty.
+        """
+        ids_a, ids_b = [], []
+        for word, x, b in zip(words, self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False), self.b.encode(words, num_threads=1)):
+            a, whole = x.ids, b" " + word.encode()
+            sound = b"".join([self.bytes_a[t] for t in a]) == whole == b"".join([self.bytes_b[t] for t in b])
+            ids_a.append(a if sound else [])
+            ids_b.append(b if sound else [])
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        # Words end at common ends, so all are aligned as one text.
+        to_a, to_b, in_a, in_b = align(*(np.cumsum(np.array([len(t) for t in known])[ids]) for known, ids in ((self.bytes_a, a), (self.bytes_b, b))))
+        sizes = np.array([[len(x) for x in ids] for ids in (ids_a, ids_b)], np.int64).T
+        last = np.cumsum(sizes[:, 0])
+        groups, links = np.searchsorted(to_a, last, side="right"), np.searchsorted(in_a, last)
+        tokens_a, tokens_b = ([self.written[i] for i in ids.tolist()] for ids in (a, b))
+        bounds = zip([0, *to_a.tolist()], to_a.tolist(), [0, *to_b.tolist()], to_b.tolist())
+        written = [",".join(tokens_a[i:j]) + "|" + ",".join(tokens_b[k:m]) for i, j, k, m in bounds]
+        of_word = [";".join(written[i:j]).encode() for i, j in pairwise([0, *groups.tolist()])]
+        return np.column_stack([sizes, np.diff(groups, prepend=0), np.diff(links, prepend=0)]), of_word, a[in_a] << 32 | b[in_b]
 
 
 def split_words(text: str) -> list[str]:
@@ -147,13 +151,10 @@ def _aligned_block(block: int, rows: list[tuple], aligner: WordAligner) -> Itera
         except UnicodeDecodeError:
             words = []
         texts.append(np.array([number.setdefault(w, len(number)) for w in words], "<u4"))
-    sizes, written, pairs, ends = np.zeros((len(number), 4), np.int64), [], [], []
-    for i, word in enumerate(aligner.words(list(number))):
-        if word:
-            pairs += word[4]
-            sizes[i] = *word[:3], len(word[4])
-        written.append(word and word[3])
-        ends.append(len(pairs))
+    different = list(number)
+    parts = [aligner.words(different[i : i + WORDS_AT_ONCE]) for i in range(0, len(different) or 1, WORDS_AT_ONCE)]
+    sizes, pairs = (np.concatenate([part[i] for part in parts]) for i in (0, 2))
+    written = list(chain.from_iterable(part[1] for part in parts))
     uses = np.zeros(len(number), np.int64)
     for (key, _), words in zip(rows, texts):
         size = sizes[words]
@@ -163,10 +164,10 @@ def _aligned_block(block: int, rows: list[tuple], aligner: WordAligner) -> Itera
         uses += np.bincount(words, minlength=len(uses))
         digest = hashlib.sha256(b";".join([written[i] for i in words.tolist()])).hexdigest()
         yield block, key, *size.sum(0).tolist(), digest, words.tobytes(), None, None, None, None
-    known, where = np.unique(np.array(pairs, np.int64), return_inverse=True)
+    known, where = np.unique(pairs, return_inverse=True)
     count = np.zeros(len(known), np.int64)
-    np.add.at(count, where, np.repeat(uses, np.diff(np.array(ends, np.int64), prepend=0)))
-    yield block, None, *[None] * 6, known.tolist(), count.tolist(), _longs(where), _longs(ends)
+    np.add.at(count, where, np.repeat(uses, sizes[:, 3]))
+    yield block, None, *[None] * 6, known.tolist(), count.tolist(), _longs(where), _longs(np.cumsum(sizes[:, 3]))
 
 
 def align_texts(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:

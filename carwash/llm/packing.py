@@ -37,7 +37,7 @@ from carwash.sources import tables
 
 CAPACITY = 4096
 END_TOKEN = 1
-CACHED_WORDS = 700_000  # a Python worker remembers the ids of this many words, and of as many older ones
+CACHED_WORDS = 150_000  # a Python worker remembers the ids of this many words, and of as many older ones
 GROUP_BYTES = 2_000_000
 TRIPLES_PER_LENGTH = 12
 TAIL = b".,!?;:#$%&*"
