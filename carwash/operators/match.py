@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICES = 64  # parts of the vocabulary that are searched on their own for distant entries
 
 
 def _shortened(text: Column) -> Column:
@@ -24,6 +23,36 @@ def _nearest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("spelling").agg(best).select("spelling", "best.*")
 
 
+def _grams(text: str, size: int) -> Column:
+    """The different runs of ``size`` characters in a text; for runs of two, its ends count as characters."""
+    padded = F.concat(F.lit("\x02"), text, F.lit("\x03")) if size == 2 else F.col(text)
+    whole = F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(padded) - size + 1, F.lit(1))), lambda i: F.substring(padded, i, F.lit(size)))
+    return F.array_distinct(whole)
+
+
+def nearest_distances(spellings: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(spelling, distance)``: edits from each spelling to the nearest entry, null without entries.
+
+    No spelling meets every entry. Texts that share no character are as far apart as the longer one is long, so the
+    shortest entry gives a first bound. Then entries that share a run of characters are looked up in an index: first runs
+    of two, then, only for spellings whose nearest entry might share none of those, single characters. An edit
+    removes at most as many different runs as a run is long, so the number of shared runs, like the difference in
+    length, tells how near an entry can be at best; only those that may improve on the bound are compared.
+    """
+    shortest = entries.agg(F.min(F.char_length("entry"))).scalar()
+    found = spellings.select("spelling", F.when(shortest.isNotNull(), F.greatest(F.char_length("spelling"), shortest)).alias("distance"))
+    for size in (2, 1):
+        # Entries that share no run of two are at least this far away.
+        open_ = found if size == 2 else found.where(F.col("distance") > F.size(_grams("spelling", 2)) / 2)
+        ours = open_.select("spelling", "distance", _grams("spelling", size).alias("own")).select("*", F.explode("own").alias("gram"))
+        theirs = entries.select("entry", _grams("entry", size).alias("other")).select("entry", F.size("other").alias("n"), F.explode("other").alias("gram"))
+        shared = ours.join(theirs, "gram").groupBy("spelling", "entry", "distance", F.size("own").alias("m"), "n").agg(F.count(F.lit(1)).alias("both"))
+        least = F.greatest((F.greatest("m", "n") - F.col("both")) / size, F.abs(F.char_length("spelling") - F.char_length("entry")))
+        nearer = shared.where(least < F.col("distance")).groupBy("spelling").agg(F.min(F.levenshtein("spelling", "entry")).alias("nearer"))
+        found = found.join(nearer, "spelling", "left").select("spelling", F.least("distance", "nearer").alias("distance"))
+    return found
+
+
 def correct_spellings(
     spellings: DataFrame, vocabulary: DataFrame, spelling_col: str = "spelling", entry_col: str = "entry", with_distance: bool = True
 ) -> DataFrame:
@@ -31,10 +60,9 @@ def correct_spellings(
     within one edit, else the spelling itself, and the edits to the nearest entry.
 
     Ties go to the alphabetically first entry. Entries within one edit are found by a join on
-    shortened texts, whatever the vocabulary's size. Only the distance of the other spellings needs
-    a comparison with all entries; it is done in slices of the vocabulary, spread over the tasks and
-    reduced to one row per spelling in each. Without ``with_distance`` it is left out, and their
-    distance is null. It is also null for a null spelling and for an empty vocabulary.
+    shortened texts, whatever the vocabulary's size; the distance of the other spellings comes from
+    :func:`nearest_distances`. Without ``with_distance`` it is left out, and their distance is null. It
+    is also null for a null spelling and for an empty vocabulary.
     """
     distinct = spellings.select(F.col(spelling_col).alias("spelling")).distinct()
     entries = vocabulary.select(F.col(entry_col).alias("entry")).where(F.col("entry").isNotNull()).distinct()
@@ -43,9 +71,7 @@ def correct_spellings(
     found = _nearest(pairs.where(F.levenshtein("spelling", "entry") <= 1))
     if with_distance:
         far = distinct.where(F.col("spelling").isNotNull()).join(found, "spelling", "left_anti")
-        sliced = far.select("spelling", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
-        every = sliced.join(entries.withColumn("slice", F.pmod(F.xxhash64("entry"), F.lit(SLICES)).cast("int")), "slice")
-        found = found.unionByName(_nearest(every))
+        found = found.unionByName(nearest_distances(far, entries).withColumn("entry", F.lit(None).cast("string")))
     near = F.when(F.col("distance") <= 1, F.col("entry"))
     return distinct.join(found, "spelling", "left").select("spelling", F.coalesce(near, "spelling").alias("corrected"), F.col("distance").cast("int").alias("distance"))
 

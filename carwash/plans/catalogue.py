@@ -263,15 +263,15 @@ WHERE ((prix >= 20000 AND puissance < 150) OR occasion) AND couleur NOT IN ('noi
 
 
 def replicate_catalogue(spark: SparkSession, data_dir: str, copies: int = 61) -> DataFrame:
-    """Every catalogue row ``copies`` times with its copy number.
+    """Every catalogue row ``copies`` times, all columns unchanged, with its copy number.
 
     The copies come from one scan (``explode(sequence(1, n))``) rather than n scans unioned.
     """
     df = tables.read_input(spark, data_dir, "car_catalogue")
-    return df.select(F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"), "marque", "nom", "prix")
+    return df.select(F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"), *df.columns)
 
 
-REPLICATE_CATALOGUE_SQL = """SELECT g.copy::INTEGER AS copy, marque, nom, prix FROM car_catalogue, range(1, 62) g(copy)"""
+REPLICATE_CATALOGUE_SQL = """SELECT g.copy::INTEGER AS copy, c.* FROM car_catalogue c, range(1, 62) g(copy)"""
 
 
 def catalogue_model_emissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carwash.functions import text as T
-from carwash.operators import match
+from carwash.operators import asof, match
 from carwash.plans import catalogue, emissions, learning, registrations
 from carwash.plans import sqlparts as S
 from carwash.sources import tables
@@ -168,3 +168,25 @@ SELECT v.month, count(*) AS n_vehicles, count(r.word) AS n_model_rated,
   {", ".join(f"avg(coalesce(r.{m}, b.{m}, {S.round_half_up(f'(SELECT {m} FROM global_means)', 0)})) AS {m}" for m in emissions.MEASURES)}
 FROM vehicle v LEFT JOIN rated r ON v.marque = r.marque AND v.word = r.word LEFT JOIN brand b ON v.marque = b.marque
 GROUP BY v.month"""
+
+
+def last_earlier_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registration with the last earlier price of the same brand, model and second-hand state."""
+    sales = registrations.registrations(spark, data_dir).select(
+        F.col("_id.oid").alias("oid"), "prix", "registered_at", registrations.brand().alias("marque"), model_name().alias("modele"), T.text_to_boolean("occasion").alias("occasion")
+    )
+    sale = F.when(F.col("prix").isNotNull(), F.struct("registered_at", "oid", "prix"))
+    found = asof.last_earlier(sales, ["marque", "modele", "occasion"], "registered_at", sale, "last")
+    return found.select(
+        "oid", "prix", F.col("last.registered_at").alias("previous_at"), F.col("last.prix").alias("previous_price"),
+        (F.col("prix").cast("bigint") - F.col("last.prix")).alias("price_change"),
+    )
+
+
+_OCCASION = """CASE WHEN lower(trim(occasion, ' ')) IN ('true', '1', 't', 'y', 'yes') THEN true
+  WHEN lower(trim(occasion, ' ')) IN ('false', '0', 'f', 'n', 'no') THEN false END"""
+LAST_EARLIER_PRICE_SQL = f"""WITH sales AS (
+  SELECT _id.oid AS oid, prix, registered_at, lower(trim(marque, ' ')) AS marque, lower(trim(nom, ' ')) AS modele, {_OCCASION} AS occasion FROM registrations)
+SELECT s.oid, s.prix, e.registered_at AS previous_at, e.prix AS previous_price, CAST(s.prix AS BIGINT) - e.prix AS price_change
+FROM sales s LEFT JOIN sales e ON e.prix IS NOT NULL AND e.marque = s.marque AND e.modele = s.modele AND e.occasion = s.occasion AND e.registered_at < s.registered_at
+QUALIFY row_number() OVER (PARTITION BY s.oid ORDER BY e.registered_at DESC NULLS LAST, e.oid DESC) = 1"""

@@ -20,7 +20,7 @@ from carwash.plans import sqlparts as S
 from carwash.sources import tables
 
 NUMERIC_VEHICLE_COLUMNS = ("puissance", "nbplaces", "nbportes", "prix")
-PLATE_PATTERN = r"^[A-Z]{2}-[0-9]{3}-[A-Z]{2}$"
+PLATE_PATTERN = r"\A[A-Z]{2}-[0-9]{3}-[A-Z]{2}\z"
 
 
 def registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,14 @@ Run it again (after a crash, a redeploy or simply on a schedule) with the same c
 resumes exactly where it stopped: the file source's offsets and the sinks' commit logs live in the
 checkpoint folder, so no document is lost or processed twice.
 
-The current vehicle per plate is upserted log-structured: each batch appends its own change set
-and periodic compactions write snapshots, so a batch costs what it holds, not what the table
-holds. The daily counts are written the same way, each batch adding its own counts, so no state
-grows with the stream. A replayed batch rewrites its own output, which makes both idempotent.
+The current vehicle per plate is merged into a partitioned table; the daily counts get one partition per
+batch, which readers add up, so no state grows with the stream. A replayed batch rewrites its own
+output, which makes both idempotent.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +57,7 @@ def land_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoin
     run_until_drained(q)
 
 
-# Versioned tables written by foreachBatch -----------------------------------------------------
-
-
-def _version_dir(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={batch_id}"
+# Tables written by foreachBatch ---------------------------------------------------------------
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -76,25 +70,6 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_versioned(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The latest complete version of a versioned table (optionally the latest before a batch).
-
-    Versions are folders ``v=<batch id>``; a version becomes visible only when its write job
-    commits, so a crashed write is never read. Returns None when no version exists yet.
-    """
-    versions = read_if_written(spark, table_dir)
-    if versions is None:
-        return None
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    latest = versions.agg(F.max("v")).scalar()
-    return versions.where(F.col("v") == latest).drop("v")
-
-
-def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_version_dir(table_dir, batch_id))
-
-
 def current_vehicles(rows: DataFrame) -> DataFrame:
     """One row per normalised plate: latest ``ingested_at``, ties by greatest oid."""
     return R.latest_per_plate(rows).select(*CURRENT_VEHICLE_COLUMNS)
@@ -119,62 +94,21 @@ def merge_current(current: DataFrame | None, batch: DataFrame, already_current:
     )
 
 
-def read_log(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None) -> DataFrame | None:
-    """A log-structured table: the latest snapshot plus every change set written after it (only
-    those up to batch ``upto`` when given), combined by ``merge``.
-
-    With ``upto``, the snapshot is older than that batch: a replayed batch replaces its own one.
-    """
-    snapshot = read_versioned(spark, f"{table_dir}/snapshot", before=upto)
-    changes = read_if_written(spark, f"{table_dir}/changes")
-    if changes is None:
-        return snapshot
-    if snapshot is not None:
-        versions = spark.read.parquet(f"{table_dir}/snapshot")
-        if upto is not None:
-            versions = versions.where(F.col("v") < upto)
-        changes = changes.where(F.col("batch") > F.coalesce(versions.agg(F.max("v")).scalar(), F.lit(-1)))
-    if upto is not None:
-        changes = changes.where(F.col("batch") <= upto)
-    changes = changes.drop("batch")
-    return merge(changes if snapshot is None else snapshot.unionByName(changes))
-
-
-def write_log(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int, compact_every: int, merge) -> None:
-    """Write one batch's change set; every ``compact_every`` batches also write a snapshot."""
-    rows.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
-    if (batch_id + 1) % compact_every == 0:
-        write_version(read_log(spark, table_dir, merge, upto=batch_id), f"{table_dir}/snapshot", batch_id)
-
-
-def _merge_vehicles(rows: DataFrame) -> DataFrame:
-    return merge_current(None, rows, already_current=True)
-
-
-def read_current(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame | None:
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current-vehicle table written by :func:`upsert_stream`."""
-    return read_log(spark, table_dir, _merge_vehicles, upto)
+    table = read_if_written(spark, table_dir)
+    return None if table is None else table.select(*CURRENT_VEHICLE_COLUMNS)
 
 
-def upsert_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1, compact_every: int = 8,
-) -> None:
-    """Keep the current vehicle per plate from the stream, log-structured.
+def upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, parts: int = 64) -> None:
+    """Keep the current vehicle per plate from the stream.
 
-    Each micro-batch writes only its own winners per plate as change set ``changes/batch=<id>``
-    (cost proportional to the batch, not to the table). Every ``compact_every`` batches the
-    snapshot and the newer change sets are merged into ``snapshot/v=<id>``. A replayed batch
-    rewrites exactly its own change set and snapshot, so restarts never duplicate or lose a row.
-    Read the table with :func:`read_current`.
+    Every micro-batch is merged into the table by plate (see :func:`merge_into_current`), which writes only
+    the partitions with a changed plate. A batch replayed after a restart changes nothing.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_log(spark, current_vehicles(batch), table_dir, batch_id, compact_every, _merge_vehicles)
-
     q = (
         registration_stream(spark, source_dir, files_per_batch=files_per_batch)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: merge_into_current(spark, table_dir, batch, batch_id, parts))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -196,49 +130,34 @@ def daily_brand_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_daily_counts(rows: DataFrame) -> DataFrame:
-    """Add up the daily counts of several batches."""
-    return rows.groupBy("day", "brand").agg(
-        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), F.max("newest").alias("newest")
-    )
-
-
-def write_final_days(spark: SparkSession, table_dir: str, batch_id: int) -> None:
-    """Write the on-time counts of the days that this batch made final to ``final/batch=<id>``.
+def write_daily_counts(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write a batch's own counts, and the on-time counts of the days that it made final.
 
     A day is final once a document was loaded seven days after its end. Each batch writes the days
-    between the last final day before it and the one after it, so each day is written once.
+    between the last final day before it and the one after it, so each day is written once. A replayed batch
+    replaces its own partitions.
     """
+    daily_brand_counts(rows).write.mode("overwrite").parquet(f"{table_dir}/counts/batch={batch_id}")
+    counts = spark.read.parquet(f"{table_dir}/counts").where(F.col("batch") <= batch_id)
     last_final = F.date_sub(R.utc_day(F.max("newest")), 8)
-    counts = read_log(spark, table_dir, merge_daily_counts, upto=batch_id)
-    until = counts.agg(last_final).first()[0]
-    after = read_log(spark, table_dir, merge_daily_counts, upto=batch_id - 1).agg(last_final).first()[0]
+    until, after = counts.agg(last_final, F.date_sub(R.utc_day(F.max(F.when(F.col("batch") < batch_id, F.col("newest")))), 8)).first()
     ended = F.col("day") <= F.lit(until)
     if after is not None:
         ended = ended & (F.col("day") > F.lit(after))
-    final = counts.where(ended & (F.col("n_on_time") > 0)).select("day", "brand", "n_on_time")
+    final = counts.where(ended).groupBy("day", "brand").agg(F.sum("n_on_time").alias("n_on_time")).where("n_on_time > 0")
     final.write.mode("overwrite").parquet(f"{table_dir}/final/batch={batch_id}")
 
 
-def daily_counts_stream(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 1, compact_every: int = 8,
-) -> None:
+def daily_counts_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Maintain daily brand counts from the stream.
 
-    Each batch writes its own counts as a change set, and periodic compactions add them up in
-    snapshots; :func:`read_daily_counts` gives the counts so far, whatever the order of arrival.
-    :func:`read_final_counts` gives the on-time counts of final days only. Those expect batches
-    to arrive in order of load time.
+    Each batch adds one partition with its own counts; :func:`read_daily_counts` adds them up, whatever the
+    order of arrival. :func:`read_final_counts` gives the on-time counts of final days only. Those expect
+    batches to arrive in order of load time.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_log(spark, daily_brand_counts(batch), table_dir, batch_id, compact_every, merge_daily_counts)
-        write_final_days(spark, table_dir, batch_id)
-
     q = (
         registration_stream(spark, source_dir, files_per_batch=files_per_batch)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_daily_counts(spark, batch, table_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -248,8 +167,8 @@ def daily_counts_stream(
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The daily brand counts written by :func:`daily_counts_stream`."""
-    counts = read_log(spark, table_dir, merge_daily_counts)
-    return None if counts is None else counts.drop("newest")
+    counts = read_if_written(spark, f"{table_dir}/counts")
+    return None if counts is None else counts.groupBy("day", "brand").agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))
 
 
 def read_final_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -54,8 +54,8 @@ def test_upsert_and_daily_counts_match_brute_force(spark):
         rows = _rows(chunk * 60, 60)
         everything += rows
         _arrive(spark, source, rows)
-        S.upsert_stream(spark, source, f"{base}/current", f"{base}/ckpt1", compact_every=2)
-        S.daily_counts_stream(spark, source, f"{base}/daily", f"{base}/ckpt2", compact_every=3)
+        S.upsert_stream(spark, source, f"{base}/current", f"{base}/ckpt1")
+        S.daily_counts_stream(spark, source, f"{base}/daily", f"{base}/ckpt2")
 
     want_current = {}
     for r in everything:
@@ -83,11 +83,10 @@ def test_upsert_and_daily_counts_match_brute_force(spark):
     assert {r.day for r in final} == {day for day, _ in want_final}
 
 
-def test_a_replayed_batch_replaces_its_snapshot(spark):
+def test_a_replayed_batch_replaces_its_counts(spark):
     table = f"{session.scratch_path(spark, 'replay-test')}/table"
     for batch_id in (0, 1, 1, 2):
-        rows = S.daily_brand_counts(spark.createDataFrame(_rows(batch_id * 30, 30), SCHEMA))
-        S.write_log(spark, rows, table, batch_id, 2, S.merge_daily_counts)
+        S.write_daily_counts(spark, spark.createDataFrame(_rows(batch_id * 30, 30), SCHEMA), table, batch_id)
     total = S.read_daily_counts(spark, table).selectExpr("sum(n_on_time + n_late) AS n").first()["n"]
     assert total == 90
 
