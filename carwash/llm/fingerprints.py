@@ -125,7 +125,8 @@ def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     The largest key is followed by the smallest. Rows with a null key come first; rows with equal
     keys follow one another in any order. Keys are dealt into ranges bounded by keys that occur, and
     the first row of each range is also sent, marked as a copy, to the end of the range before it.
-    So each row moves once and no task sees more than its own range.
+    So each row moves once and no task sees more than its own range. ``df`` is read several times and must
+    give the same rows each time.
     """
     n = df.count()
     ranges = min(MAX_RANGES, math.ceil(n / ROWS_PER_RANGE)) or 1

@@ -2,7 +2,7 @@
 
 A rule names the end of a host and the start of a path; it covers that host and its subdomains. Of
 the rules that cover a URL, the longest decides. Every other URL is judged by a logistic regression
-on hashed character n-grams of host and path, trained from a small table of labelled URLs. A weight
+on hashed character n-grams of host and path, trained from a small table of labelled hosts. A weight
 table of fixed size is all that the tasks need.
 
 Odd input: a null URL, or one without ``://``, has an empty host and path and is judged by the
@@ -24,27 +24,25 @@ from carwash.sources import tables
 # Host end and path start -> verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-# Labelled hosts and paths, made up from words that are common in unwanted and in ordinary addresses.
+# Words that are common in the names of unwanted and of ordinary sites, and words that go with either.
 UNWANTED = """
-casino-royal.example/en/1 best-casino.example/play www.casinos-online.example/bonus m.win-casino.example/slots
-free-bets.example/en/7 sports-bets.example/odds bet-win.example/live www.betting-tips.example/ free-spins.example/en
-cheap-pills.example/en/22 pills-shop.example/order www.cheap-meds.example/rx buy-pills.example/de/3 cheap-viagra.example/
-adult-x.example/en/5 adult-video.example/watch www.xxx-adult.example/ m.adult-chat.example/cams porn-x.example/fr/9
-spam-farm.example/en/4 link-farm.example/out www.spam-links.example/ seo-spam.example/buy spam-mail.example/
-ads-track.example/en/8 ads-server.example/click track-ads.example/pixel www.ad-tracker.example/px m.ads-click.example/banner
-poker-win.example/en jackpot-win.example/ payday-loans.example/apply free-money.example/win warez-free.example/crack
+casino poker roulette jackpot slots betting bets lottery porn sex xxx adult escort webcam viagra pills pharmacy steroids
+payday loans replica warez torrent keygen spam clickbait ads adserver banner popup tracker
 """.split()
 ORDINARY = """
-news.example/en/2024 www.library.example/books blog.garden.example/en/12 m.weather.example/today docs.python.example/3
-university.example/de/55 www.museum.example/fr/visit kitchen.example/recipes city.example/es/7 blog.travel.example/asia
-therapy.example/en/31 www.theatre.example/en/90 thought.example/page the-harbor.example/fr/4 m.thistle.example/en/6
-tionesta.example/en/8 blog.station.example/de/71 www.nation.example/en nations.example/fr/88 theory.example/en/5
-wiki.example/en/article school.example/en/11 www.hospital.example/de/2 science.example/fr/13 m.railway.example/en/404
-bakery.example/en/77 www.council.example/es/21 music.example/en/64 forum.linux.example/t/9 www.farmers.example/market
-www.tracks.example/hiking northern.example/en/15 other.example/en/9 blog.leather.example/de/19 www.adults-learning.example/en
+library university museum garden weather kitchen travel music school hospital science railway bakery council forum
+journal gazette recipes history theatre physics chemistry football tennis cycling hiking camera coffee bread river
+mountain village market harbour station airport bridge forest winter summer morning letters writer poetry novel painting
+gallery dance opera violin piano guitar software hardware support status mail calendar maps wiki archive records
+statistics census budget election parliament court health dentist clinic physio plumber carpenter roofing tiles
+furniture flowers pottery wool knitting fishing sailing rowing chess puzzle comics cinema radio podcast network
+hotel camping island lighthouse vineyard orchard honey cheese butcher grocer florist tailor cobbler printing binding
+mathematics biology geology weaving translation dictionary grammar alphabet handwriting adoption accounting trading addresses
 """.split()
+PATHS = ("/", "/index.html", "/en/about", "/page/2", "/article/1234", "/2024/05/", "/de/")
+COMPANIONS = "online best shop club my hub zone daily".split()
 BUCKETS = 1 << 14
-BLOCK_FROM = 0.4
+BLOCK_FROM = 0.5
 SIZES = (3, 4, 5)
 
 
@@ -64,26 +62,39 @@ def buckets(host: str, path: str) -> np.ndarray:
     return np.fromiter((zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams), np.int64, len(grams))
 
 
-def train(labelled: list[tuple[str, str, int]], rounds: int = 300, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Weights and intercept of the logistic regression for ``(host, path, 1 if unwanted)`` rows."""
+def train(labelled: list[tuple[str, str, int]], rounds: int = 1000, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Weights and intercept of the logistic regression for ``(host, path, 1 if unwanted)`` rows.
+
+    Both labels count as much, however many rows they have.
+    """
     rows = [buckets(host, path) for host, path, _ in labelled]
     y = np.array([label for *_, label in labelled], float)
     size = np.array([max(1, len(r)) for r in rows])
     at, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     value = 1 / np.sqrt(size)[owner]
+    share = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
     weights, intercept = np.zeros(BUCKETS), 0.0
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-(np.bincount(owner, weights[at] * value, len(rows)) + intercept)))
-        slope = (p - y) / len(y)
+        slope = (p - y) * share
         weights -= 20 * (np.bincount(at, slope[owner] * value, BUCKETS) + penalty * weights)
         intercept -= 2 * slope.sum()
     return weights, float(intercept)
 
 
+def labelled_hosts() -> list[tuple[str, str, int]]:
+    """``(host, path, 1 if unwanted)``: each word alone, and before or behind each of its companions."""
+    rows = [("", "", 0)]  # a missing address is no ground for blocking
+    for label, words in ((1, UNWANTED), (0, ORDINARY)):
+        for word in words:
+            names = [word, *(f"{word}-{c}" for c in COMPANIONS[::2]), *(f"{c}{word}" for c in COMPANIONS[1::2])]
+            rows += [(f"{name}.example", PATHS[(len(rows) + i) % len(PATHS)], label) for i, name in enumerate(names)]
+    return rows
+
+
 def default_model() -> tuple[np.ndarray, float]:
-    """The model trained from the labelled table above, and from an empty address, which is no ground for blocking."""
-    table = [(*split_url(f"http://{u}"), label) for label, urls in ((1, UNWANTED), (0, ORDINARY)) for u in urls]
-    return train([*table, ("", "", 0)])
+    """The model trained from all labelled hosts."""
+    return train(labelled_hosts())
 
 
 def judge(host: Column, path: Column, rules: dict[str, str], model: tuple[np.ndarray, float]) -> Column:

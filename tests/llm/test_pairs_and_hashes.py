@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from carwash.llm import fingerprints, simhash
+from carwash.llm.common import checkpoint
 from carwash.llm.components import connected_components
 
 ODD_TEXTS = [None, "", "  \n", "one", "One two", "a b c d", "a b c d", "x" * 50_000, "w " * 30_000, "é ü A. B! C?\nD"]
@@ -95,4 +96,4 @@ def test_next_row_across_ranges(spark, monkeypatch):
     keys.sort()
     assert got == dict(zip(keys, keys[1:] + keys[:1]))
     assert fingerprints.with_next(df.limit(0), "k", ["next"]).count() == 0
-    assert fingerprints.with_next(df.limit(1), "k", ["next"]).where("next = next_next").count() == 1
+    assert fingerprints.with_next(checkpoint(df.limit(1)), "k", ["next"]).where("next = next_next").count() == 1

@@ -123,3 +123,17 @@ def test_url_rules_and_classifier(spark, url, rule, verdict):
     df = spark.createDataFrame([(host, path, "x")], "h string, p string, rule string")
     got = df.select(urls.judge(df["h"], df["p"], urls.RULES, urls.default_model()).alias("j")).first()["j"]
     assert (got["rule"], got["verdict"]) == (rule, verdict)
+
+
+def test_classifier_judges_unseen_hosts():
+    rows = urls.labelled_hosts()
+    weights, intercept = urls.train([r for i, r in enumerate(rows) if i % 5])
+    unseen = rows[::5]
+
+    def chance(host, path):
+        grams = urls.buckets(host, path)
+        return 1 / (1 + math.exp(-(weights[grams].sum() / math.sqrt(max(1, len(grams))) + intercept)))
+
+    right = [(chance(host, path) >= urls.BLOCK_FROM) == label for host, path, label in unseen]
+    assert sum(right) > 0.95 * len(unseen) > 100
+    assert sum(r for r, (*_, label) in zip(right, unseen) if label) > 0.8 * sum(label for *_, label in unseen)
