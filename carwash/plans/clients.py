@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carwash import session
 from carwash.functions import presets, rules
 from carwash.functions import text as T
-from carwash.operators import clean
+from carwash.operators import binning, clean
 from carwash.plans import customers, registrations
 from carwash.sources import tables
 
@@ -101,3 +101,11 @@ def build_client_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated ``clients_immatriculations`` table (replacing it) and return it."""
     db = session.ensure_database(spark)
     return tables.managed_table_sink(client_vehicle_rows(spark, data_dir), f"{db}.clients_immatriculations")
+
+
+def learn_attribute_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four bands each of age and financial rate that tell most about the category of a customer's vehicles."""
+    age = clean.sentinels_to_null("age", presets.AGE_SENTINELS)
+    people = customers.dedupe_buyers_by_plate(spark, data_dir).select("immatriculation", age.alias("age"), "taux")
+    regs = registrations.registrations(spark, data_dir).select(registrations.plate().alias("immatriculation"), registrations.client_category().alias("categorie"))
+    return binning.informative_bands(regs.join(people, "immatriculation"), ["age", "taux"], "categorie")

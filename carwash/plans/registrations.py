@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carwash import session
 from carwash.functions import presets, rules
 from carwash.functions import text as T
-from carwash.operators import match, partitioning, profile
+from carwash.operators import dependencies, match, partitioning, profile
 from carwash.plans import customers, emissions
 from carwash.plans import sqlparts as S
 from carwash.sources import tables
@@ -508,3 +508,13 @@ all_rows AS (
 SELECT a.source, a.spelling, k.corrected, k.distance, count(*) AS n_rows
 FROM all_rows a LEFT JOIN corrected k ON a.spelling IS NOT DISTINCT FROM k.spelling
 GROUP BY a.source, a.spelling, k.corrected, k.distance"""
+
+
+def find_keys_and_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the registrations identify a row, and which are decided by others."""
+    regs = registrations(spark, data_dir)
+    clean = {
+        "immatriculation": plate(), "marque": brand(), "nom": T.lower_trim("nom"), "longueur": length_class(), "occasion": T.text_to_boolean("occasion"),
+    }
+    rows = regs.select(F.col("_id.oid").alias("oid"), *[clean.get(c, F.col(c)).alias(c) for c in regs.columns if c != "_id"])
+    return dependencies.minimal_dependencies(rows, rows.columns)

@@ -13,17 +13,21 @@ output, which makes both idempotent.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from carwash import session
 from carwash.functions import text as T
 from carwash.plans import registrations as R
 
+DAY = 86_400_000_000  # microseconds
 CURRENT_VEHICLE_COLUMNS = ("plate", "oid", "marque", "nom", "prix", "registered_at", "ingested_at")
 
 
@@ -218,6 +222,60 @@ def client_vehicle_stream(
     run_until_drained(q)
 
 
+# Alerts on rapid changes -----------------------------------------------------------------------
+
+ALERT_DAYS = 30
+ALERT_DDL = "plate string, oid string, previous_change_at timestamp, changed_at timestamp, marque string, modele string"
+
+
+def _alerts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Alerts of one plate. The state holds its current vehicle and, for ``ALERT_DAYS``, its last change (0: none)."""
+    marque, modele, changed = state.get if state.exists else (None, None, 0)
+    found = []
+    if state.hasTimedOut:
+        changed = 0
+    else:
+        for at, oid, a, b in sorted(row for part in parts for row in zip(part["at"], part["oid"], part["marque"], part["modele"])):
+            if marque is not None and (a, b) != (marque, modele):
+                if changed and at - changed <= ALERT_DAYS * DAY:
+                    found.append((key[0], oid, pd.Timestamp(changed, unit="us"), pd.Timestamp(at, unit="us"), a, b))
+                changed = at
+            marque, modele = a, b
+    forget = (changed + ALERT_DAYS * DAY) // 1000 + 1
+    if changed and forget <= state.getCurrentWatermarkMs():
+        changed = 0
+    state.update((marque, modele, changed))
+    if changed:
+        state.setTimeoutTimestamp(forget)
+    if found:
+        yield pd.DataFrame(found, columns=["plate", "oid", "previous_change_at", "changed_at", "marque", "modele"])
+
+
+def rapid_change_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    """Append an alert to a Parquet table whenever a plate changes its vehicle twice within 30 days of loading.
+
+    Documents must arrive in order of load time from batch to batch; within a batch any order will do. Each plate's
+    state is its current vehicle and its last change, which a timer removes after 30 days. State and sink are
+    committed together, so a restart neither repeats nor loses an alert.
+    """
+    stream = registration_stream(spark, source_dir, files_per_batch=files_per_batch).withWatermark("ingested_at", "1 day")
+    vehicles = stream.select(
+        R.plate().alias("plate"), F.col("_id.oid").alias("oid"), R.brand().alias("marque"), T.lower_trim("nom").alias("modele"),
+        F.unix_micros("ingested_at").alias("at"), "ingested_at",
+    ).where("plate IS NOT NULL AND marque IS NOT NULL AND modele IS NOT NULL")
+    alerts = vehicles.groupBy("plate").applyInPandasWithState(
+        _alerts, ALERT_DDL, "marque string, modele string, changed bigint", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    q = (
+        alerts.writeStream.format("parquet")
+        .option("path", target_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_drained(q)
+
+
 # Batch merge -----------------------------------------------------------------------------------
 
 

@@ -106,3 +106,28 @@ def test_merge_writes_only_changed_partitions(spark):
     assert files & after and files != after
     assert merge(rows[80:82], 2) == (second, after)
     assert merge([], 3) == (second, after)
+
+
+def test_alerts_on_two_changes_within_thirty_days(spark):
+    base = session.scratch_path(spark, "alerts-test")
+    start = dt.datetime(2024, 1, 1)
+    # Plate, vehicle and day of loading; each inner list arrives before the next run.
+    runs = [
+        [("P", "a", 0), ("P", "b", 5), ("Q", "a", 1), ("Q", "b", 2), ("R", "a", 0)],
+        [("P", "b", 20), ("P", "a", 35), ("Q", "a", 33), ("R", "b", 25), ("S", "x", 36)],
+        [("R", "a", 26 + 30), ("P", "c", 65), ("P", "c", 66), ("S", None, 70), ("S", "y", 71), ("S", "x", 71.5)],
+        [],
+        [("P", "a", 200), ("R", "b", 201), ("R", "a", 230)],
+    ]
+    number = 0
+    for run in runs:
+        rows = []
+        for plate, model, day in run:
+            number += 1
+            at = start + dt.timedelta(days=day)
+            rows.append(({"oid": f"{number:03d}"}, f" {plate.lower()}", "Acme", model, 90, "courte", 5, 5, "bleu", "true", 1, at, at))
+        if rows:
+            _arrive(spark, f"{base}/in", rows)
+        S.rapid_change_stream(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")
+    got = sorted((r.plate, r.modele, (r.previous_change_at - start).days, (r.changed_at - start).days) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [("P", "a", 5, 35), ("P", "c", 35, 65), ("R", "a", 201, 230), ("S", "x", 71, 71)]
