@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carwash.functions import hashing, presets, rules
 from carwash.functions import text as T
-from carwash.operators import clean, profile
+from carwash.operators import clean, profile, segments
 from carwash.plans import sqlparts as S
 from carwash.sources import tables
 
@@ -358,3 +358,9 @@ k AS (SELECT count(*) AS k FROM c)
 SELECT n.immatriculation, i.idx,
   CAST(list_transform(range(0, k.k - 1), lambda j: CASE WHEN j = i.idx THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS slots
 FROM n JOIN i USING (situationfamiliale), k"""
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of customers of similar age, financial rate and number of children, numbered by size."""
+    places = standardize_buyer_features(spark, data_dir)
+    return segments.best_segments(places, ("age_z", "taux_z", "nbenfantacharge_z")).select("immatriculation", "segment", "n_segments")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carwash import session
+from carwash.functions import text as T
 from carwash.plans import catalogue, clients, emissions, prospects
 from carwash.sources import tables
 
@@ -192,3 +193,17 @@ def reset_and_reload_tables(spark: SparkSession, inputs: LakeInputs) -> DataFram
         emptied = spark.table(f"{db}.{name}").count()
         report.append((name, before, emptied, load().count()))
     return spark.createDataFrame(report, "table_name string, n_before bigint, n_emptied bigint, n_reloaded bigint")
+
+
+def erase_customers(spark: SparkSession, plates: DataFrame) -> DataFrame:
+    """Erase every row of the given plates (one column, in any spelling) from the landed customers and registrations.
+
+    Returns the rows of each table before, erased and after. Plates without a row, and those erased before, change nothing.
+    """
+    db = session.ensure_database(spark)
+    requested = plates.select(T.upper_trim(plates.columns[0]).alias("plate"))
+    report = []
+    for name in ("buyers", "registrations"):
+        before, after = tables.erase_rows(spark, f"{db}.{name}", T.upper_trim("immatriculation"), requested)
+        report.append((name, before, before - after, after))
+    return spark.createDataFrame(report, "table_name string, n_before bigint, n_erased bigint, n_after bigint")

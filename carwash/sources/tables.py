@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -134,3 +134,29 @@ def retype_column(df: DataFrame, column: str, expr) -> DataFrame:
     """Return ``df`` with one column converted; the caller writes it as a new table."""
     return df.withColumn(column, expr)
 
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def erase_rows(spark: SparkSession, table: str, key: Column, erased: DataFrame) -> tuple[int, int]:
+    """Remove all rows whose ``key`` is in the one column of ``erased`` from a Parquet table and from its files.
+
+    Returns the row counts before and after. The remaining rows are first written beside the table, which then
+    points to them while its own folder is rewritten. So it is whole at every moment, also if the job dies, and no
+    file keeps an erased row.
+    """
+    rows, own = spark.table(table), table_location(spark, table)
+    before = rows.count()
+    column = erased.columns[0]
+    gone = erased.select(F.col(column).alias("_erased")).distinct()
+    kept = rows.withColumn("_key", key).join(gone, F.col("_key") == F.col("_erased"), "left_anti").drop("_key")
+    aside = session.scratch_path(spark, "erasure")
+    kept.write.parquet(aside)
+    for folder, source in ((aside, None), (own, aside)):
+        if source:
+            spark.read.schema(rows.schema).parquet(source).write.mode("overwrite").parquet(folder)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    return before, spark.table(table).count()

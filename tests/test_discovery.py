@@ -9,7 +9,7 @@ from math import log2
 import numpy as np
 import pytest
 
-from carwash.operators import binning, dependencies
+from carwash.operators import binning, dependencies, segments
 
 
 def information(groups):
@@ -73,3 +73,13 @@ def test_exactly_the_minimal_dependencies(spark, monkeypatch, n_rows, first):
     df = spark.createDataFrame(rows, "id int, zone int, area string, b int, product int, fixed string")
     got = sorted(map(tuple, dependencies.minimal_dependencies(df, columns).collect()))
     assert got == plain_dependencies(rows, columns)
+
+
+def test_three_clouds_are_three_segments(spark):
+    rng = random.Random(0)
+    rows = [(i, x + rng.random(), x * y + rng.random()) for i, (x, y) in enumerate([(0, 0)] * 60 + [(10, 1)] * 40 + [(10, -1)] * 20)]
+    got = segments.best_segments(spark.createDataFrame(rows, "id int, x double, y double"), ("x", "y")).collect()
+    assert {(r["id"] >= 60) + (r["id"] >= 100) + 1 == r["segment"] for r in got} == {True}
+    assert {r["n_segments"] for r in got} == {3} and len(got) == 120
+    few = segments.best_segments(spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 2.0)], "id int, x double"), ("x",)).collect()
+    assert {(r["segment"], r["n_segments"]) for r in few} == {(1, 1)}

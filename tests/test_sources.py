@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from carwash import session
 from carwash.sources import landing, tables
 
@@ -38,3 +40,18 @@ def test_landing_twice_does_not_append(spark, tiny_dir):
     a = landing.land_registrations(spark, tiny_dir).count()
     b = landing.land_registrations(spark, tiny_dir).count()
     assert a == b == tables.read_input(spark, tiny_dir, "registrations").count()
+
+
+def test_erased_rows_are_in_no_file(spark):
+    # Made-up plates.
+    table = f"{session.ensure_database(spark)}.erasure_test"
+    rows = spark.createDataFrame([("A", 1), ("a ", 2), ("B", 3), ("B", 3), (None, 4)], "plate string, n int")
+    tables.managed_table_sink(rows, table)
+    folder = tables.table_location(spark, table)
+    gone = spark.createDataFrame([("A",), ("A",), ("Z",), (None,)], "p string")
+    assert tables.erase_rows(spark, table, F.upper(F.trim("plate")), gone) == (5, 3)
+    assert tables.erase_rows(spark, table, F.upper(F.trim("plate")), gone) == (3, 3)
+    assert tables.table_location(spark, table) == folder
+    for held in (spark.table(table), spark.read.parquet(folder)):
+        assert sorted(r["n"] for r in held.collect()) == [3, 3, 4]
+    assert tables.managed_table_sink(rows, table).count() == 5
