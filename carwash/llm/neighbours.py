@@ -41,9 +41,11 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
     """The ``beam`` nodes nearest to each query that the walk meets, nearest first, and their distances.
 
     ``points`` and ``queries`` are unit vectors; ``edges`` holds each node's neighbours, -1 where it
-    has fewer. Places that stay empty are node -1 at infinite distance.
+    has fewer. Places that stay empty are node -1 at infinite distance. No node is measured twice for a query.
     """
     n = len(queries)
+    seen = np.zeros((n, len(points)), bool)
+    seen[:, start] = True
     nodes = np.full((n, beam), -1, np.int64)
     far = np.full((n, beam), np.inf, np.float32)
     done = np.ones((n, beam), bool)
@@ -55,9 +57,12 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
         node = nodes[live, at]
         done[live, at] = True
         found = edges[node]
-        known = (found[:, :, None] == nodes[live][:, None, :]).any(2) | (found < 0)
-        distance = 1 - np.einsum("qed,qd->qe", points[found], queries[live])
-        distance[known] = np.inf
+        known = (found < 0) | seen[live[:, None], found]
+        row, edge = np.nonzero(~known)
+        met = found[row, edge]
+        seen[live[row], met] = True
+        distance = np.full(found.shape, np.inf, np.float32)
+        distance[row, edge] = 1 - np.einsum("md,md->m", points[met], queries[live[row]])
         every = np.concatenate([far[live], distance], 1)
         order = np.argsort(every, 1, kind="stable")[:, :beam]
         far[live] = np.take_along_axis(every, order, 1)

@@ -3,12 +3,15 @@
 A text is cut into words at its spaces, which no piece crosses. Words of one length form a matrix of
 characters. The hash of every short substring comes from running prefix hashes and is looked up
 among the sorted hashes of the pieces, so one array holds the piece at each place of every word.
-From it all words of the batch advance together:
+From it all words of the batch advance together, character by character, and keep the length of the
+piece that ends the best path to each place as backpointer:
 
-* for a unigram model by Viterbi: the best score up to each character is the maximum over the pieces
-  that end there, and the length of the best one is kept as backpointer;
-* for a byte-pair model by merging: in each round every word joins its best-scored pair of
-  neighbours. The best total score would give other ids than such a model defines.
+* for a unigram model, the best path has the largest sum of scores;
+* for a byte-pair model, whose ids are defined by joining neighbours in the order of their scores, it is the
+  path on which every piece may follow the one before it: joining the letters of both gives exactly these two.
+  Every beginning of a word has one such path. Which pieces may follow each other is remembered.
+
+The time grows with the length of the text, also within a word without spaces.
 
 Characters without a piece become one piece for each of their bytes. A worker remembers the words it
 has encoded. Decoding joins the pieces' bytes.
@@ -39,7 +42,10 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BEGINNING = np.uint64(44)
 CELLS = 2_000_000  # most substrings looked up at once
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+PAIRS = 1 << 20  # pairs of pieces remembered
+STARTS = 500
+NO_CHARACTER = np.uint64(0x110000)  # fills up short rows; no piece holds it
 GROUP_CHARS = 1_000_000
 DIGITS = "0-9"
 SIGNS = r"\x00-\x09\x0b-\x1f!-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u2bff\u3000-\u3004"  # punctuation, controls and symbols
@@ -132,6 +138,15 @@ class PieceCodec:
                 self.byte_ids[value], self.bytes[i] = i, bytes([value])
         self.cut = word_pattern([m.pieces[i].lstrip(SPACE) for i in usable]).findall
         self.powers = BASE ** np.arange(self.longest + 1, dtype=np.uint64)
+        # The last row stands for "nothing before": the start of a word, or a character without a piece.
+        self.sizes = np.zeros(len(m.pieces) + 1, np.int64)
+        self.letters = np.full((len(m.pieces) + 1, self.longest), NO_CHARACTER)
+        for size, own in by_length.items():
+            self.sizes[own] = size
+            self.letters[own, :size] = characters([m.pieces[i] for i in own])
+        if not m.unigram and (self.table(self.letters[usable])[:, :, 1][self.letters[usable] != NO_CHARACTER] < 0).any():
+            raise ValueError("every character of a byte-pair model's pieces must be a piece")
+        self.pairs, self.allowed = np.full(PAIRS, -1), np.zeros(PAIRS, bool)
 
     def table(self, chars: np.ndarray) -> np.ndarray:
         """``out[w, i, n]``: id of the piece of ``n`` characters from character ``i`` of word ``w``, or -1."""
@@ -159,6 +174,12 @@ class PieceCodec:
             value[:, -1] = np.where(table[:, end - 1, 1] < 0, best[:, end - 1] + lowest, value[:, -1])
             pick = np.argmax(value, 1)
             best[:, end], back[:, end] = value[np.arange(n), pick], size[pick]
+        return self.traced(back)
+
+    @staticmethod
+    def traced(back: np.ndarray) -> np.ndarray:
+        """Lengths of the pieces at their starts, from the lengths of the last pieces up to each place."""
+        n, length = back.shape[0], back.shape[1] - 1
         out = np.zeros((n, length), np.int64)
         at = np.full(n, length)
         while (open_ := np.flatnonzero(at > 0)).size:
@@ -167,8 +188,65 @@ class PieceCodec:
             out[open_, at[open_]] = size
         return out
 
+    def may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether joining the letters of both pieces gives exactly these two; -1 before stands for nothing."""
+        code = (before + 1) * len(self.bytes) + piece
+        place = (code * 0x9E3779B1 >> 12) % PAIRS
+        new = np.flatnonzero(self.pairs[place] != code)
+        out = self.allowed[place]
+        if len(new):
+            asked, at, back = np.unique(code[new], return_index=True, return_inverse=True)
+            fits = self.joined_apart(before[new[at]], piece[new[at]])
+            out[new] = fits[back]
+            kept = place[new[at]]
+            self.pairs[kept], self.allowed[kept] = -1, False
+            # Of pairs that share a place, one is remembered.
+            kept, first = np.unique(kept, return_index=True)
+            self.pairs[kept], self.allowed[kept] = asked[first], fits[first]
+        return out
+
+    def meet(self, table: np.ndarray, start: int, stop: int) -> None:
+        """Learn at once which pieces may follow each other at some places of a few long words, not place by place."""
+        sizes = np.arange(table.shape[2])
+        place = np.arange(start, stop)[:, None]
+        before = np.where(place >= sizes, table[:, np.maximum(place - sizes, 0), sizes], -1)
+        after = table[:, start:stop]
+        row, at, a, b = np.nonzero((before >= 0)[..., None] & (after >= 0)[:, :, None])
+        self.may_follow(before[row, at, a].astype(np.int64), after[row, at, b].astype(np.int64))
+
+    def joined_apart(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        out = np.empty(len(piece), bool)
+        step = CELLS // (2 * self.longest * self.longest)
+        for i in range(0, len(piece), step):
+            a, b = before[i : i + step], piece[i : i + step]
+            rows, start = np.arange(len(a)), self.sizes[a]
+            chars = np.full((len(a), 2 * self.longest), NO_CHARACTER)
+            chars[:, : self.longest] = self.letters[a]
+            np.put_along_axis(chars, start[:, None] + np.arange(self.longest), self.letters[b], 1)
+            sizes = self.merge(self.table(chars[:, : int((start + self.sizes[b]).max())]))
+            out[i : i + step] = (sizes[rows, start] == self.sizes[b]) & ((start == 0) | (sizes[:, 0] == start))
+        return out
+
+    def joined_path(self, table: np.ndarray) -> np.ndarray:
+        """As :meth:`viterbi`, for a byte-pair model: the path on which every piece may follow the one before."""
+        n, length, sizes = table.shape
+        last = np.full((n, length + 1), -1, np.int64)
+        back = np.ones((n, length + 1), np.int32)  # a character without a piece stands alone
+        for start in range(length):
+            if n < STARTS and start % STARTS == 1:
+                self.meet(table, start, min(start + STARTS, length))
+            row, size = np.nonzero(table[:, start] >= 0)
+            piece = table[row, start, size].astype(np.int64)
+            fits = self.may_follow(last[row, start], piece)
+            row, end = row[fits], start + size[fits]
+            back[row, end], last[row, end] = size[fits], piece[fits]
+        return self.traced(back)
+
     def merge(self, table: np.ndarray) -> np.ndarray:
-        """As :meth:`viterbi`, by joining the best-scored neighbours of each word until none is a piece."""
+        """As :meth:`viterbi`, by joining the best-scored neighbours of each row until none is a piece.
+
+        This defines a byte-pair model's ids, but its time grows with the square of the length.
+        """
         n, length, sizes = table.shape
         out = np.ones((n, length), np.int64)
         live, where = np.arange(n), np.arange(length)
@@ -199,7 +277,7 @@ class PieceCodec:
             for i in range(0, len(alike), step):
                 part = alike[i : i + step]
                 table = self.table(characters([w.replace(" ", SPACE) for w in part]))
-                sizes = (self.viterbi if self.model.unigram else self.merge)(table)
+                sizes = (self.viterbi if self.model.unigram else self.joined_path)(table)
                 row, at = np.nonzero(sizes)
                 ids = table[row, at, sizes[row, at]]
                 first = np.searchsorted(row, np.arange(len(part) + 1))

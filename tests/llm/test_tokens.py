@@ -80,6 +80,27 @@ def test_merged_ids_equal_the_library_and_restore_the_text(small_dir, spark):
         assert codec.decode(ids) == (text or "")
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_single_pass_finds_the_merged_pieces(seed):
+    """Against joining neighbours round by round, for the model itself and for shuffled scores."""
+    rng = random.Random(seed)
+    model = pieces.read_model()
+    if seed:
+        scores = [-float(rng.randrange(1 << 30)) for _ in model.scores]
+        model = pieces.PieceModel(b"shuffled", False, model.pieces, scores, model.kinds)
+    codec = pieces.PieceCodec(model)
+    for length in (1, 2, 7, 30, 700):
+        words = ["".join(rng.choice("aeinrsthdouß日語😀ॐ") for _ in range(length)) for _ in range(2000 // length + 1)]
+        table = codec.table(pieces.characters(words))
+        assert (codec.joined_path(table) == codec.merge(table)).all()
+
+
+def test_a_very_long_word_equals_the_library():
+    word = "".join(random.Random(3).choice("etaoinshrdlu") for _ in range(30_000))
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file())
+    assert pieces.PieceCodec(pieces.read_model()).encode([word])[0].tolist() == library.encode(word)
+
+
 def test_best_path_scores_as_high_as_the_library(small_dir, spark):
     """The same pieces as a unigram model; equal totals, since paths may tie."""
     proto = sentencepiece_model_pb2.ModelProto()
