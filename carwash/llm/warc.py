@@ -37,6 +37,7 @@ MAGIC = b"\x1f\x8b\x08"
 BLOCK = 1 << 20
 RANGE_BYTES = 32 << 20
 ARCHIVE_BYTES = 1 << 30
+PARTS = 256  # of the rows with one payload
 READING_TASKS = 50_000  # from here on, a task reads several ranges
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
@@ -193,11 +194,19 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
 
 
 def with_first_copy(pages: DataFrame, key: str, payload: str) -> DataFrame:
-    """Add ``first_copy``: for a row whose payload another row with a larger key also has, the largest such key."""
-    digest = F.sha1(F.coalesce(F.col(payload), F.lit("")).cast("binary"))
-    largest = pages.groupBy(digest.alias("_digest")).agg(F.max(key).alias("_largest"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    both = pages.withColumn("_digest", digest).join(largest, "_digest", "left")
-    return both.withColumn("first_copy", F.when(F.col("_largest") != F.col(key), F.col("_largest"))).drop("_digest", "_largest")
+    """Add ``first_copy``: for a row whose payload another row with a larger key also has, the largest such key.
+
+    Copies are found on keys and digests alone. The rows of a digest are dealt into parts, which learn the largest key
+    from one another, so no task holds all copies of a common payload.
+    """
+    digest = F.sha1(F.coalesce(F.col(payload), F.lit("")).cast("binary")).alias("_digest")
+    rows = pages.where(F.col(key).isNotNull()).select(digest, F.col(key).alias("_key")).distinct()
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("_key"), F.lit(PARTS)))
+    parts = rows.groupBy("_digest", "_part").agg(F.min("_key").alias("low"), F.max("_key").alias("high"))
+    whole = parts.groupBy("_digest").agg(F.min("low").alias("low"), F.max("high").alias("first_copy"), F.collect_list("_part").alias("parts"))
+    common = whole.where("low < first_copy").select("_digest", F.explode("parts").alias("_part"), "first_copy")
+    copies = rows.join(common, ["_digest", "_part"]).where("_key < first_copy").select("_digest", F.col("_key").alias(key), "first_copy")
+    return pages.select("*", digest).join(copies, [key, "_digest"], "left").select(*pages.columns, "first_copy")
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
