@@ -12,11 +12,13 @@ sent to each fingerprint half the distance away, and those that meet are linked
 them. That takes the same rows per fingerprint whatever the bucket's size, and loses no link.
 
 Odd input: null, empty and blank texts have fingerprint zero and link like any other. Rows with a
-null id are never linked and never removed. Rows that repeat an id count as one document.
+null id are never linked and never removed. Rows that repeat an id are linked as one document, but when
+near-duplicates are removed, each is judged by its own text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -129,13 +131,20 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest id stays.
+    """The documents without near-duplicates: of each group of linked texts the one with the smallest id stays.
 
-    Of rows that repeat a kept id, one stays. All columns are unchanged.
+    Rows that repeat an id are judged each by its own text; of those with equal fingerprints, one stays. All columns
+    are unchanged. Which rows stay is decided on ids and fingerprints alone.
     """
-    found = checkpoint(near_duplicates(docs))
-    dropped = found.where(F.col("doc_id") != F.col("component")).select("doc_id").distinct()
-    repeated = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    prints = checkpoint(docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), fingerprint_of("text").alias("f")))
+    owners = checkpoint(prints.groupBy("f").agg(F.min("id").alias("id")))
+    groups = connected_components(close_pairs(owners.select("f")), "a", "b")
+    linked = owners.join(groups, F.col("f") == F.col("node"), "left")
+    first = linked.groupBy(F.coalesce("component", "f")).agg(F.min(F.struct("id", "f")).alias("first")).select("first.*")
+    chosen = checkpoint(first.join(prints.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "id"))
+    single = docs.join(chosen.where("n = 1").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    shared = chosen.where("n > 1").select(F.col("id").alias("doc_id"), F.col("f").alias("_fingerprint"))
+    several = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("_fingerprint", fingerprint_of("text"))
+    several = several.join(shared, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"])
+    parts = (single, several, docs.where(F.col("doc_id").isNull()))
+    return reduce(DataFrame.unionByName, [part.select(docs.columns) for part in parts])

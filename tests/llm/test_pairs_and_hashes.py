@@ -74,6 +74,12 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(spark, docs.limit(0), "").count() == 0
 
 
+def test_another_text_under_a_removed_id_stays(spark):
+    rows = [(1, "a b c d"), (4, "A b c d"), (4, "quite another text here"), (4, "quite another text here"), (6, "quite another text HERE")]
+    kept = simhash.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d"), (4, "quite another text here")]
+
+
 def test_fingerprint_ignores_order_and_follows_edits(spark):
     v = fingerprints.vector
     row = spark.createDataFrame([("A b. C d.\nE f.", "E f.\nC d. A b.", "C d.", "A b.\nE f.")], "x string, y string, cut string, rest string").select(
