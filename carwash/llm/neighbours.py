@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from carwash.llm.common import checkpoint
 from carwash.sources import tables
 
-SHARD_ROWS = 10_000
-QUERY_ROWS = 2_000  # queries that walk a shard together
+SHARD_ROWS = 20_000
+QUERY_ROWS = 1_000  # queries that walk a shard together
 DEGREE = 32
 BEAM = 64  # of the walks that insert nodes
-QUERY_BEAM = 200
+QUERY_BEAM = 100
 ALPHA = 1.2
 BATCH = 512
 

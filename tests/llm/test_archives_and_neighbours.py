@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,6 +34,28 @@ def test_equal_payloads_refer_to_the_largest_id(spark):
     assert {r["page_id"]: r["first_copy"] for r in df.collect()} == {1: 5, 5: None, 3: 5, 2: None, 7: 8, 8: None}
 
 
+def test_first_copies_of_a_very_common_payload(spark):
+    """Half of the pages share one payload; two rows repeat an id, and one has none."""
+    rows = [(i, "common" if i % 2 else f"own {i // 8}") for i in range(4000)] + [(7, "own 3"), (7, "common"), (None, "common")]
+    largest = {}
+    for key, html in rows:
+        largest[html] = max(largest.get(html, -1), -1 if key is None else key)
+    expected = Counter((k, h, largest[h] if k is not None and k < largest[h] else None) for k, h in rows)
+    got = warc.with_first_copy(spark.createDataFrame(rows, "page_id bigint, html string"), "page_id", "html").collect()
+    assert Counter(map(tuple, got)) == expected
+
+
+def test_the_walk_measures_few_nodes_once(monkeypatch):
+    points = neighbours.unit(np.random.default_rng(2).normal(size=(4000, 8)))
+    edges, start = neighbours.build_graph(points)
+    measured, einsum = [], np.einsum
+    monkeypatch.setattr(np, "einsum", lambda spec, a, b: measured.append(len(a)) or einsum(spec, a, b))
+    found, _ = neighbours.beam_search(points, edges, start, points[:40], 40)
+    assert sum(measured) < 0.25 * 40 * len(points)
+    best = np.argsort(-(points[:40] @ points.T), 1)[:, :5]
+    assert np.mean([len({*a} & {*b}) / 5 for a, b in zip(best, found)]) > 0.95
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(3000, 16))
