@@ -26,14 +26,17 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 from sentencepiece import sentencepiece_model_pb2
 
 from carwash.sources import tables
@@ -44,7 +47,7 @@ BEGINNING = np.uint64(44)
 CELLS = 2_000_000  # most substrings looked up at once
 REMEMBERED = 200_000
 PAIRS = 1 << 20  # pairs of pieces remembered
-STARTS = 500
+STARTS = 500  # places or pairs looked at together
 NO_CHARACTER = np.uint64(0x110000)  # fills up short rows; no piece holds it
 GROUP_CHARS = 1_000_000
 DIGITS = "0-9"
@@ -216,15 +219,16 @@ class PieceCodec:
 
     def joined_apart(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         out = np.empty(len(piece), bool)
-        step = CELLS // (2 * self.longest * self.longest)
-        for i in range(0, len(piece), step):
-            a, b = before[i : i + step], piece[i : i + step]
+        order = np.argsort(self.sizes[before] + self.sizes[piece])  # short pairs need narrower tables
+        for i in range(0, len(piece), STARTS):
+            part = order[i : i + STARTS]
+            a, b = before[part], piece[part]
             rows, start = np.arange(len(a)), self.sizes[a]
             chars = np.full((len(a), 2 * self.longest), NO_CHARACTER)
             chars[:, : self.longest] = self.letters[a]
             np.put_along_axis(chars, start[:, None] + np.arange(self.longest), self.letters[b], 1)
             sizes = self.merge(self.table(chars[:, : int((start + self.sizes[b]).max())]))
-            out[i : i + step] = (sizes[rows, start] == self.sizes[b]) & ((start == 0) | (sizes[:, 0] == start))
+            out[part] = (sizes[rows, start] == self.sizes[b]) & ((start == 0) | (sizes[:, 0] == start))
         return out
 
     def joined_path(self, table: np.ndarray) -> np.ndarray:
@@ -337,23 +341,33 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return F.pandas_udf(decoded, "string")(ids)
 
 
-def encode_and_compare(text: Column | str, model: PieceModel) -> Column:
-    """``struct<ids, restored>`` of a text column: its ids, and whether they decode to exactly the text.
+def with_ids(df: DataFrame, text: str, model: PieceModel) -> DataFrame:
+    """Replace a text column by ``ids`` and ``restored``: whether the ids decode to exactly the text.
 
-    Both are done in one pass, so ids are not sent back to be decoded.
+    Both are done in one pass, and rows leave the task a few at a time, so its memory doesn't grow with the texts of a batch.
+    Columns that already have these names are replaced.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
+    others = [c for c in df.columns if c not in (text, "ids", "restored")]
 
-    def coded(texts: pd.Series) -> pd.DataFrame:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
-        ids = codec.encode(texts)
-        return pd.DataFrame({"ids": ids, "restored": [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]})
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(sizes, dtype=np.int64) // GROUP_CHARS
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]):
+                part = batch.slice(start, stop - start)
+                texts = part.column(text).to_pylist()
+                ids = codec.encode(texts)
+                restored = [codec.decode(i) == (t or "") for i, t in zip(ids, texts)]
+                columns = [part.column(c) for c in others] + [pa.array(ids, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "restored"])
 
-    return F.pandas_udf(coded, "ids array<int>, restored boolean").asNondeterministic()(text)
+    kept = df.select(others).schema
+    return df.mapInArrow(coded, kept.add("ids", ArrayType(IntegerType())).add("restored", BooleanType()))
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of every document, and whether they decode to exactly its text."""
     docs = tables.read_input(spark, data_dir, "documents").select("doc_id", "text")
-    coded = docs.select("doc_id", encode_and_compare("text", read_model()).alias("c"))
-    return coded.select("doc_id", F.size("c.ids").cast("bigint").alias("n_ids"), "c.ids", "c.restored")
+    return with_ids(docs, "text", read_model()).select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", "restored")

@@ -124,3 +124,13 @@ def test_column_round_trip(spark):
     model = pieces.read_model()
     coded = df.withColumn("ids", pieces.encode("text", model)).withColumn("back", pieces.decode("ids", model))
     assert all(r["back"] == (r["text"] or "") for r in coded.collect())
+
+
+def test_rows_with_ids_keep_their_other_columns(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "GROUP_CHARS", 50)
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id bigint, text string")
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file())
+    got = {r["doc_id"]: r for r in pieces.with_ids(df, "text", pieces.read_model()).collect()}
+    assert {i: r["ids"] for i, r in got.items()} == {i: library.encode(t or "") for i, t in enumerate(TEXTS)}
+    assert all(r["restored"] for r in got.values())
+    assert pieces.with_ids(df.limit(0), "text", pieces.read_model()).count() == 0
