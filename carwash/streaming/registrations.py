@@ -13,21 +13,17 @@ output, which makes both idempotent.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from carwash import session
 from carwash.functions import text as T
 from carwash.plans import registrations as R
 
-DAY = 86_400_000_000  # microseconds
 CURRENT_VEHICLE_COLUMNS = ("plate", "oid", "marque", "nom", "prix", "registered_at", "ingested_at")
 
 
@@ -74,6 +70,51 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Rows per plate in runs -----------------------------------------------------------------------
+
+RUNS_MERGED = 8
+
+
+def newest_per_plate(rows: DataFrame) -> DataFrame:
+    """The row of each plate with the latest ``ingested_at``, ties by greatest oid."""
+    rest = [c for c in rows.columns if c not in ("plate", "ingested_at", "oid")]
+    best = rows.groupBy("plate").agg(F.max(F.struct("ingested_at", "oid", *rest)).alias("_b"))
+    return best.select(*["plate" if c == "plate" else F.col(f"_b.{c}").alias(c) for c in rows.columns])
+
+
+def live_runs(batches: int) -> list[int]:
+    """The runs that together hold the first ``batches`` batches, newest first; each is named by the batches up to its end.
+
+    Eight runs of one length are merged into one of eight times the length, so there are few runs, and a row is
+    written again only as often as the length of its run grows.
+    """
+    runs = []
+    while batches > 0:
+        runs.append(batches)
+        length = 1
+        while batches % (length * RUNS_MERGED) == 0:
+            length *= RUNS_MERGED
+        batches -= length
+    return runs
+
+
+def read_runs(spark: SparkSession, runs_dir: str, batches: int) -> DataFrame | None:
+    """The newest row of each plate after the first ``batches`` batches, or None before the first one."""
+    runs = live_runs(batches)
+    if not runs:
+        return None
+    rows = spark.read.parquet(*[f"{runs_dir}/upto={run}" for run in runs])
+    return rows if len(runs) == 1 else newest_per_plate(rows)
+
+
+def write_run(spark: SparkSession, runs_dir: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows, merged by plate with the runs that end here. A replayed batch replaces its own run."""
+    replaced = [run for run in live_runs(batch_id) if run not in live_runs(batch_id + 1)]
+    if replaced:
+        rows = rows.unionByName(spark.read.parquet(*[f"{runs_dir}/upto={run}" for run in replaced]))
+    newest_per_plate(rows).write.mode("overwrite").parquet(f"{runs_dir}/upto={batch_id + 1}")
+
+
 def current_vehicles(rows: DataFrame) -> DataFrame:
     """One row per normalised plate: latest ``ingested_at``, ties by greatest oid."""
     return R.latest_per_plate(rows).select(*CURRENT_VEHICLE_COLUMNS)
@@ -225,50 +266,47 @@ def client_vehicle_stream(
 # Alerts on rapid changes -----------------------------------------------------------------------
 
 ALERT_DAYS = 30
-ALERT_DDL = "plate string, oid string, previous_change_at timestamp, changed_at timestamp, marque string, modele string"
-
-
-def _alerts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts of one plate. The state holds its current vehicle and, for ``ALERT_DAYS``, its last change (0: none)."""
-    marque, modele, changed = state.get if state.exists else (None, None, 0)
-    found = []
-    if state.hasTimedOut:
-        changed = 0
-    else:
-        for at, oid, a, b in sorted(row for part in parts for row in zip(part["at"], part["oid"], part["marque"], part["modele"])):
-            if marque is not None and (a, b) != (marque, modele):
-                if changed and at - changed <= ALERT_DAYS * DAY:
-                    found.append((key[0], oid, pd.Timestamp(changed, unit="us"), pd.Timestamp(at, unit="us"), a, b))
-                changed = at
-            marque, modele = a, b
-    forget = (changed + ALERT_DAYS * DAY) // 1000 + 1
-    if changed and forget <= state.getCurrentWatermarkMs():
-        changed = 0
-    state.update((marque, modele, changed))
-    if changed:
-        state.setTimeoutTimestamp(forget)
-    if found:
-        yield pd.DataFrame(found, columns=["plate", "oid", "previous_change_at", "changed_at", "marque", "modele"])
+ALERT_COLUMNS = ("plate", "oid", "previous_change_at", "changed_at", "marque", "modele")
+
+
+def write_alerts(spark: SparkSession, rows: DataFrame, target_dir: str, batch_id: int) -> None:
+    """Write a batch's alerts, and for each of its plates the current vehicle and the last change.
+
+    What is known of a plate from earlier batches goes before its new documents, so one window finds the changes.
+    A change is forgotten 30 days after it. A replayed batch replaces its own output.
+    """
+    docs = rows.select(
+        R.plate().alias("plate"), F.col("_id.oid").alias("oid"), R.brand().alias("marque"), T.lower_trim("nom").alias("modele"), "ingested_at"
+    ).where("plate IS NOT NULL AND marque IS NOT NULL AND modele IS NOT NULL")
+    docs = docs.withColumns({"changed_at": F.lit(None).cast("timestamp"), "is_new": F.lit(True)})
+    plates_dir = f"{target_dir.rstrip('/')}-plates"
+    known = read_runs(spark, plates_dir, batch_id)
+    if known is not None:
+        docs = docs.unionByName(known.withColumn("is_new", F.lit(False)))
+    in_order = Window.partitionBy("plate").orderBy("is_new", "ingested_at", "oid")
+    vehicle = F.struct("marque", "modele")
+    change = F.when(F.col("is_new") & (vehicle != F.lag(vehicle).over(in_order)), F.col("ingested_at"))
+    seen = docs.withColumn("change", change).withColumn("last_change", F.last(F.coalesce("change", "changed_at"), ignorenulls=True).over(in_order))
+    seen = seen.withColumn("previous_change_at", F.lag("last_change").over(in_order)).where("is_new").persist()
+    month = F.expr(f"INTERVAL {24 * ALERT_DAYS} HOURS")
+    alerts = seen.where(F.col("change") <= F.col("previous_change_at") + month).withColumn("changed_at", F.col("change"))
+    alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
+    newest = seen.agg(F.max("ingested_at")).first()[0]
+    remembered = F.when(F.col("last_change") + month >= F.lit(newest), F.col("last_change"))
+    write_run(spark, plates_dir, seen.select("plate", "oid", "marque", "modele", "ingested_at", remembered.alias("changed_at")), batch_id)
+    seen.unpersist()
 
 
 def rapid_change_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Append an alert to a Parquet table whenever a plate changes its vehicle twice within 30 days of loading.
 
-    Documents must arrive in order of load time from batch to batch; within a batch any order will do. Each plate's
-    state is its current vehicle and its last change, which a timer removes after 30 days. State and sink are
-    committed together, so a restart neither repeats nor loses an alert.
+    Documents must arrive in order of load time from batch to batch; within a batch any order will do. Each batch
+    writes its own partition of alerts, so a restart neither repeats nor loses one. What is known of the plates
+    is kept beside the table, under ``<target_dir>-plates``.
     """
-    stream = registration_stream(spark, source_dir, files_per_batch=files_per_batch).withWatermark("ingested_at", "1 day")
-    vehicles = stream.select(
-        R.plate().alias("plate"), F.col("_id.oid").alias("oid"), R.brand().alias("marque"), T.lower_trim("nom").alias("modele"),
-        F.unix_micros("ingested_at").alias("at"), "ingested_at",
-    ).where("plate IS NOT NULL AND marque IS NOT NULL AND modele IS NOT NULL")
-    alerts = vehicles.groupBy("plate").applyInPandasWithState(
-        _alerts, ALERT_DDL, "marque string, modele string, changed bigint", "append", GroupStateTimeout.EventTimeTimeout
-    )
     q = (
-        alerts.writeStream.format("parquet")
-        .option("path", target_dir)
+        registration_stream(spark, source_dir, files_per_batch=files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_alerts(spark, batch, target_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -276,6 +314,12 @@ def rapid_change_stream(spark: SparkSession, source_dir: str, target_dir: str, c
     run_until_drained(q)
 
 
+def read_alerts(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The alerts written by :func:`rapid_change_stream`."""
+    alerts = read_if_written(spark, target_dir)
+    return None if alerts is None else alerts.select(*ALERT_COLUMNS)
+
+
 # Batch merge -----------------------------------------------------------------------------------
 
 

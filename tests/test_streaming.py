@@ -131,3 +131,16 @@ def test_alerts_on_two_changes_within_thirty_days(spark):
         S.rapid_change_stream(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt")
     got = sorted((r.plate, r.modele, (r.previous_change_at - start).days, (r.changed_at - start).days) for r in spark.read.parquet(f"{base}/out").collect())
     assert got == [("P", "a", 5, 35), ("P", "c", 35, 65), ("R", "a", 201, 230), ("S", "x", 71, 71)]
+
+
+def test_a_replayed_batch_repeats_no_alert_and_runs_keep_every_plate(spark):
+    base = session.scratch_path(spark, "alert-replay-test")
+    start = dt.datetime(2024, 1, 1)
+    for batch_id in (*range(9), 8, 9):
+        rows = [({"oid": f"{batch_id:03d}{plate}"}, plate, "Acme", "a" if batch_id in (0, 4) else "b", 90, "courte", 5, 5, "bleu", "true", 1, at, at)
+                for plate in ("P", f"Q{batch_id}") for at in [start + dt.timedelta(days=batch_id)]]
+        S.write_alerts(spark, spark.createDataFrame(rows, SCHEMA), f"{base}/out", batch_id)
+    got = sorted((r.plate, r.oid, (r.changed_at - r.previous_change_at).days) for r in S.read_alerts(spark, f"{base}/out").collect())
+    assert got == [("P", "004P", 3), ("P", "005P", 1)]
+    assert S.live_runs(10) == [10, 9, 8] and S.live_runs(64) == [64]
+    assert {r.plate for r in S.read_runs(spark, f"{base}/out-plates", 10).collect()} == {"P", *(f"Q{i}" for i in range(10))}
