@@ -24,6 +24,7 @@ from carwash import session
 from carwash.functions import text as T
 from carwash.plans import registrations as R
 
+CODEC = "zstd"  # halves plates and ids, which take most of the space
 CURRENT_VEHICLE_COLUMNS = ("plate", "oid", "marque", "nom", "prix", "registered_at", "ingested_at")
 
 
@@ -75,11 +76,15 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
 RUNS_MERGED = 8
 
 
-def newest_per_plate(rows: DataFrame) -> DataFrame:
-    """The row of each plate with the latest ``ingested_at``, ties by greatest oid."""
-    rest = [c for c in rows.columns if c not in ("plate", "ingested_at", "oid")]
-    best = rows.groupBy("plate").agg(F.max(F.struct("ingested_at", "oid", *rest)).alias("_b"))
-    return best.select(*["plate" if c == "plate" else F.col(f"_b.{c}").alias(c) for c in rows.columns])
+def newest_per_plate(rows: DataFrame, *dealt_by: str) -> DataFrame:
+    """The row of each plate with the latest ``ingested_at``, ties by greatest oid.
+
+    Rows that are already dealt by columns that the plate decides are not shuffled again.
+    """
+    keys = [*dealt_by, "plate"]
+    rest = [c for c in rows.columns if c not in (*keys, "ingested_at", "oid")]
+    best = rows.groupBy(*keys).agg(F.max(F.struct("ingested_at", "oid", *rest)).alias("_b"))
+    return best.select(*[c if c in keys else F.col(f"_b.{c}").alias(c) for c in rows.columns])
 
 
 def live_runs(batches: int) -> list[int]:
@@ -115,9 +120,15 @@ def write_run(spark: SparkSession, runs_dir: str, rows: DataFrame, batch_id: int
     newest_per_plate(rows).write.mode("overwrite").parquet(f"{runs_dir}/upto={batch_id + 1}")
 
 
+def vehicle_rows(rows: DataFrame) -> DataFrame:
+    """What the current-vehicle table keeps of each document with a plate."""
+    kept = [c for c in CURRENT_VEHICLE_COLUMNS if c not in ("plate", "oid")]
+    return rows.where(R.plate().isNotNull()).select(R.plate().alias("plate"), F.col("_id.oid").alias("oid"), *kept)
+
+
 def current_vehicles(rows: DataFrame) -> DataFrame:
     """One row per normalised plate: latest ``ingested_at``, ties by greatest oid."""
-    return R.latest_per_plate(rows).select(*CURRENT_VEHICLE_COLUMNS)
+    return newest_per_plate(vehicle_rows(rows))
 
 
 def merge_current(current: DataFrame | None, batch: DataFrame, already_current: bool = False) -> DataFrame:
@@ -323,8 +334,8 @@ def read_alerts(spark: SparkSession, target_dir: str) -> DataFrame | None:
 # Batch merge -----------------------------------------------------------------------------------
 
 
-def merge_into_current(spark: SparkSession, table_dir: str, batch: DataFrame, version: int, parts: int = 64) -> DataFrame:
-    """Merge a batch of documents into the current-vehicle table and return the table.
+def merge_into_current(spark: SparkSession, table_dir: str, batch: DataFrame, version: int, parts: int = 64, already_current: bool = False) -> DataFrame:
+    """Merge a batch of documents (or of current-vehicle rows) into the current-vehicle table and return the table.
 
     Plates are updated when the batch holds a later document, new plates are inserted. The table is
     partitioned by a hash of the plate into ``parts`` (fixed for a table; thousands for a large one),
@@ -336,23 +347,28 @@ def merge_into_current(spark: SparkSession, table_dir: str, batch: DataFrame, ve
     """
     merges = f"{table_dir.rstrip('/')}-merges/{version}"
     part = F.pmod(F.xxhash64("plate"), F.lit(parts)).cast("int")
-    merged = current_vehicles(batch)
+    merged = merge_current(None, batch, already_current) if already_current else current_vehicles(batch)
     begun = read_if_written(spark, merges)
     if begun is not None:
         merged = merge_current(begun.select(*CURRENT_VEHICLE_COLUMNS), merged, already_current=True)
     table = read_if_written(spark, table_dir)
-    if table is not None:
-        order = F.struct("ingested_at", "oid")
-        known = table.select("plate", order.alias("known"))
-        newer = merged.join(known, "plate", "left").where(F.col("known").isNull() | (order > F.col("known"))).drop("known")
-        changed = [r[0] for r in newer.select(part).distinct().collect()]  # at most ``parts`` numbers
-        if not changed:
-            return table.select(*CURRENT_VEHICLE_COLUMNS)
-        merged = merge_current(table.where(F.col("part").isin(changed)).select(*CURRENT_VEHICLE_COLUMNS), newer, already_current=True)
+    if table is None:
+        # Nothing can be lost yet: if this run dies, the same batch completes the table.
+        merged.withColumn("part", part).repartition("part").write.mode("overwrite").partitionBy("part").parquet(table_dir, compression=CODEC)
+        table = read_if_written(spark, table_dir)
+        return merged if table is None else table.select(*CURRENT_VEHICLE_COLUMNS)
+    order = F.struct("ingested_at", "oid")
+    known = table.select("plate", order.alias("known"))
+    newer = merged.join(known, "plate", "left").where(F.col("known").isNull() | (order > F.col("known"))).drop("known").withColumn("part", part).persist()
+    changed = [r[0] for r in newer.select("part").distinct().collect()]  # at most ``parts`` numbers
+    if not changed:
+        newer.unpersist()
+        return table.select(*CURRENT_VEHICLE_COLUMNS)
+    # Old and new rows are dealt by partition once; they are merged and written where they are.
+    both = table.where(F.col("part").isin(changed)).select(*newer.columns).unionByName(newer)
+    merged = newest_per_plate(both.repartition("part"), "part")
     complete = f"{merges}/attempt={uuid.uuid4().hex}"
-    merged.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(complete)
-    rows = read_if_written(spark, complete)
-    if rows is None:  # no plate at all
-        return merged
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_dir)
+    merged.write.partitionBy("part").parquet(complete, compression=CODEC)
+    newer.unpersist()
+    spark.read.parquet(complete).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_dir, compression=CODEC)
     return spark.read.parquet(table_dir).select(*CURRENT_VEHICLE_COLUMNS)

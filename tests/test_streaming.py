@@ -144,3 +144,9 @@ def test_a_replayed_batch_repeats_no_alert_and_runs_keep_every_plate(spark):
     assert got == [("P", "004P", 3), ("P", "005P", 1)]
     assert S.live_runs(10) == [10, 9, 8] and S.live_runs(64) == [64]
     assert {r.plate for r in S.read_runs(spark, f"{base}/out-plates", 10).collect()} == {"P", *(f"Q{i}" for i in range(10))}
+
+
+def test_a_first_merge_writes_its_rows_once(spark):
+    table = f"{session.scratch_path(spark, 'merge-once-test')}/table"
+    S.merge_into_current(spark, table, spark.createDataFrame(_rows(0, 50), SCHEMA), 0)
+    assert not session.path_exists(spark, f"{table}-merges")
