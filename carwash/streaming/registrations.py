@@ -156,20 +156,38 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if table is None else table.select(*CURRENT_VEHICLE_COLUMNS)
 
 
+def merge_arrived(spark: SparkSession, table_dir: str, parts: int = 64) -> None:
+    """Merge the batches that arrived since the last merge into the current-vehicle table, all at once."""
+    arrived = f"{table_dir.rstrip('/')}-arrived"
+    rows, merged = read_if_written(spark, f"{arrived}/batches"), read_if_written(spark, f"{arrived}/merged")
+    if rows is None:
+        return
+    if merged is not None:
+        rows = rows.where(F.col("batch") > merged.agg(F.max("upto")).first()[0])
+    newest = rows.agg(F.max("batch")).first()[0]
+    if newest is not None:
+        merge_into_current(spark, table_dir, rows, newest, parts, already_current=True)
+        spark.range(newest, newest + 1, 1, 1).select(F.col("id").alias("upto")).write.mode("append").parquet(f"{arrived}/merged")
+
+
 def upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, parts: int = 64) -> None:
     """Keep the current vehicle per plate from the stream.
 
-    Every micro-batch is merged into the table by plate (see :func:`merge_into_current`), which writes only
-    the partitions with a changed plate. A batch replayed after a restart changes nothing.
+    A batch is first written beside the table, under ``<table_dir>-arrived``. When the folder is drained, all new batches are
+    merged into the table by plate (see :func:`merge_into_current`), so the table is rewritten once a run, however many
+    batches the run had. A batch replayed after a restart replaces its own rows, and a merge that died is repeated first.
     """
+    merge_arrived(spark, table_dir, parts)
+    arrived = f"{table_dir.rstrip('/')}-arrived/batches"
     q = (
         registration_stream(spark, source_dir, files_per_batch=files_per_batch)
-        .writeStream.foreachBatch(lambda batch, batch_id: merge_into_current(spark, table_dir, batch, batch_id, parts))
+        .writeStream.foreachBatch(lambda batch, batch_id: vehicle_rows(batch).write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}", compression=CODEC))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     run_until_drained(q)
+    merge_arrived(spark, table_dir, parts)
 
 
 # Daily counts by event time --------------------------------------------------------------------

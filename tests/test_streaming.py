@@ -146,6 +146,28 @@ def test_a_replayed_batch_repeats_no_alert_and_runs_keep_every_plate(spark):
     assert {r.plate for r in S.read_runs(spark, f"{base}/out-plates", 10).collect()} == {"P", *(f"Q{i}" for i in range(10))}
 
 
+def test_a_run_of_many_batches_writes_the_table_once(spark):
+    base = session.scratch_path(spark, "upsert-once-test")
+    for start in (0, 40, 80):
+        _arrive(spark, f"{base}/in", _rows(start, 40))
+    S.upsert_stream(spark, f"{base}/in", f"{base}/table", f"{base}/ckpt")
+    assert spark.read.parquet(f"{base}/table-arrived/batches").select("batch").distinct().count() == 3
+    assert not session.path_exists(spark, f"{base}/table-merges")
+    assert S.read_current(spark, f"{base}/table").count() == 40
+
+
+def test_a_merge_that_died_is_made_up_for(spark):
+    base = session.scratch_path(spark, "upsert-died-test")
+    _arrive(spark, f"{base}/in", _rows(0, 40))
+    S.upsert_stream(spark, f"{base}/in", f"{base}/table", f"{base}/ckpt")
+    late = S.vehicle_rows(spark.createDataFrame(_rows(40, 10), SCHEMA))
+    late.write.parquet(f"{base}/table-arrived/batches/batch=1")
+    S.merge_arrived(spark, f"{base}/table")
+    S.merge_arrived(spark, f"{base}/table")
+    got = {r.plate: r.oid for r in S.read_current(spark, f"{base}/table").collect()}
+    assert len(got) == 40 and sum(int(oid, 16) >= 40 for oid in got.values()) == 10
+
+
 def test_a_first_merge_writes_its_rows_once(spark):
     table = f"{session.scratch_path(spark, 'merge-once-test')}/table"
     S.merge_into_current(spark, table, spark.createDataFrame(_rows(0, 50), SCHEMA), 0)
