@@ -201,7 +201,9 @@ def erase_customers(spark: SparkSession, plates: DataFrame) -> DataFrame:
     Returns the rows of each table before, erased and after. Plates without a row, and those erased before, change nothing.
     """
     db = session.ensure_database(spark)
-    requested = plates.select(T.upper_trim(plates.columns[0]).alias("plate"))
+    requests = session.scratch_path(spark, "erasure-requests")
+    plates.select(T.upper_trim(plates.columns[0]).alias("plate")).distinct().write.parquet(requests)  # found once for both tables
+    requested = spark.read.parquet(requests)
     report = []
     for name in ("buyers", "registrations"):
         before, after = tables.erase_rows(spark, f"{db}.{name}", T.upper_trim("immatriculation"), requested)

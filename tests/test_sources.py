@@ -55,3 +55,20 @@ def test_erased_rows_are_in_no_file(spark):
     for held in (spark.table(table), spark.read.parquet(folder)):
         assert sorted(r["n"] for r in held.collect()) == [3, 3, 4]
     assert tables.managed_table_sink(rows, table).count() == 5
+
+
+def test_requests_for_erasure_are_found_once(spark, monkeypatch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS erasure_test")
+    monkeypatch.setattr(session, "ensure_database", lambda spark: "erasure_test")
+    for name in ("buyers", "registrations"):
+        tables.managed_table_sink(spark.createDataFrame([("AA",), (" bb ",), (None,)], "immatriculation string"), f"erasure_test.{name}")
+    found = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        found.add(1)
+        return row
+
+    plates = spark.createDataFrame(spark.sparkContext.parallelize([("aa",)], 1).map(counted), "plate string")
+    report = landing.erase_customers(spark, plates).collect()
+    assert [tuple(r) for r in report] == [("buyers", 3, 1, 2), ("registrations", 3, 1, 2)]
+    assert found.value == 1
