@@ -165,33 +165,47 @@ def build_index(rows: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> tuple[
 
 
 def search(index: DataFrame, shards: int, queries: DataFrame, k: int, query_rows: int = QUERY_ROWS) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each ``(id, v)`` query but itself."""
-    blocks = max(1, math.ceil(queries.count() / query_rows))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    packed = queries.groupBy(block).agg(F.collect_list(F.struct("id", "v")).alias("queries"))
-    visits = packed.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each ``(id, v)`` query but itself.
+
+    A task reads a shard's graph once and then the queries as they come, so neither is ever copied to all tasks.
+    """
+    graph = ("vectors", "edges", "ids")
+    first = index.select("shard", F.lit(False).alias("asks"), F.lit(0).cast("bigint").alias("id"), F.lit(None).cast("array<double>").alias("v"), "start", *graph)
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
+    visits = queries.select(every, F.lit(True).alias("asks"), "id", "v", F.lit(0).alias("start"), *[F.lit(None).cast("binary").alias(c) for c in graph])
+    # Twice as many partitions as shards, so that few tasks get several.
+    dealt = first.unionByName(visits).repartition(2 * shards, "shard").sortWithinPartitions("shard", "asks")
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors = None
+        now = -1
         for batch in batches:
-            for r in batch.itertuples(index=False):
-                own = np.array([q["id"] for q in r.queries], np.int64)
-                asked = np.stack([q["v"] for q in r.queries]).astype(float)
-                vectors = np.frombuffer(r.vectors).reshape(-1, asked.shape[1])
-                edges = np.frombuffer(r.edges, np.int64).reshape(-1, DEGREE)
-                ids = np.frombuffer(r.ids, np.int64).reshape(-1, k + 1)
-                nodes, _ = beam_search(unit(vectors), edges, r.start, unit(asked), QUERY_BEAM)
-                near = vectors[nodes]
-                cosine = np.einsum("qbd,qd->qb", near, asked) / (np.linalg.norm(near, axis=2) * np.linalg.norm(asked, axis=1)[:, None])
-                cosine[nodes < 0] = -np.inf
-                best = np.argsort(-cosine, 1, kind="stable")[:, : 2 * k + 2]
-                found = ids[np.take_along_axis(nodes, best, 1)]
-                out = pd.DataFrame({
-                    "query_id": np.repeat(own, best.shape[1] * (k + 1)), "vec_id": found.ravel(),
-                    "score": np.repeat(np.take_along_axis(cosine, best, 1).ravel(), k + 1),
-                })
-                yield out[(out.vec_id >= 0) & (out.vec_id != out.query_id) & np.isfinite(out.score)]
-
-    found = visits.join(index, "shard").select("queries", "start", "vectors", "edges", "ids").mapInPandas(walk, "query_id bigint, vec_id bigint, score double")
+            for shard, rows in batch.groupby("shard"):
+                if shard != now:
+                    now, vectors = shard, None
+                if not rows["asks"].iloc[0]:
+                    r = rows.iloc[0]
+                    edges, ids, start = np.frombuffer(r.edges, np.int64).reshape(-1, DEGREE), np.frombuffer(r.ids, np.int64).reshape(-1, k + 1), int(r.start)
+                    vectors = np.frombuffer(r.vectors).reshape(len(ids), -1)
+                    points = unit(vectors)
+                    rows = rows.iloc[1:]
+                if vectors is None:  # no vector was dealt into this shard
+                    continue
+                for i in range(0, len(rows), query_rows):
+                    own, asked = rows["id"].to_numpy()[i : i + query_rows], np.stack(rows["v"].iloc[i : i + query_rows].to_numpy())
+                    nodes, _ = beam_search(points, edges, start, unit(asked), QUERY_BEAM)
+                    near = vectors[nodes]
+                    cosine = np.einsum("qbd,qd->qb", near, asked) / (np.linalg.norm(near, axis=2) * np.linalg.norm(asked, axis=1)[:, None])
+                    cosine[nodes < 0] = -np.inf
+                    best = np.argsort(-cosine, 1, kind="stable")[:, : 2 * k + 2]
+                    found = ids[np.take_along_axis(nodes, best, 1)]
+                    out = pd.DataFrame({
+                        "query_id": np.repeat(own, best.shape[1] * (k + 1)), "vec_id": found.ravel(),
+                        "score": np.repeat(np.take_along_axis(cosine, best, 1).ravel(), k + 1),
+                    })
+                    yield out[(out.vec_id >= 0) & (out.vec_id != out.query_id) & np.isfinite(out.score)]
+
+    found = dealt.mapInPandas(walk, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -98,3 +98,11 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
         assert kept.join(clean, "doc_id", "left_semi").count() >= 0.95 * clean.count()
     packed = corpus_pipeline.run(spark, small_dir)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_search_sends_neither_graphs_nor_queries_through_the_driver(spark):
+    rows = [(i, p.tolist()) for i, p in enumerate(np.random.default_rng(6).normal(size=(400, 8)))]
+    usable = neighbours.usable(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id", "embedding")
+    found = neighbours.search(*neighbours.build_index(usable, 5, shard_rows=50), usable, 5)
+    assert len(found.collect()) == 2000
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
