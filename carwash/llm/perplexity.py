@@ -102,6 +102,20 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word", "unit").agg(F.sum("n").alias("n"))
 
 
+def single_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes, counts and endings of the words, fetched as packed arrays, one partition after another."""
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"words": [b["word"].to_numpy(np.int64).tobytes()], "counts": [b["n"].to_numpy(np.int64).tobytes()], "endings": [b["unit"].to_numpy(np.int16).tobytes()]})
+
+    held = tuple(bytearray() for _ in range(3))
+    for row in counts.orderBy("word").mapInPandas(packed, "words binary, counts binary, endings binary").toLocalIterator():
+        for own, part in zip(held, row):
+            own += part
+    return tuple(np.frombuffer(own, kind) for own, kind in zip(held, (np.int64, np.int64, np.int16)))
+
+
 def as_units(docs: DataFrame, words: Broadcast) -> DataFrame:
     """The texts as runs of unit numbers (32 bits each), each run from one end token to another.
 
@@ -143,6 +157,7 @@ def count_bigrams(runs: DataFrame, kind: np.ndarray, kinds: int) -> np.ndarray:
         yield pd.DataFrame({"pair": at, "n": total[at]})
 
     rows = runs.mapInPandas(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    shared.destroy()
     out = np.zeros(kinds * kinds, np.int64)
     out[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
     return out.reshape(kinds, kinds)
@@ -204,6 +219,7 @@ def move_words(runs: DataFrame, of: np.ndarray, between: np.ndarray) -> np.ndarr
     out = of.copy()
     for r in parts.groupBy("group").applyInPandas(moved, "group int, classes binary").collect():
         out[r["group"] :: groups] = np.frombuffer(r["classes"], np.uint8)
+    shared.destroy()
     out[END_UNIT] = 0
     return out
 
@@ -272,7 +288,7 @@ class ClassModel:
 def learn_classes(runs: DataFrame, counts: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each unit, and the bigram counts of the classes; ``counts`` and ``endings`` are those of the single words."""
     top = np.argsort(-counts, kind="stable")[:FREQUENT]
-    first = np.concatenate([np.arange(SHARED), endings]).astype(np.int16)
+    first = np.concatenate([np.arange(SHARED, dtype=np.int16), endings], dtype=np.int16)
     first[SHARED + top] = SHARED + np.arange(len(top))
     of = exchange(count_bigrams(runs, first, SHARED + FREQUENT)).astype(np.uint8)[first]
     between = count_bigrams(runs, of, CLASSES)
@@ -291,9 +307,10 @@ def learn(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of the ``text`` column, and the counts ``(word, unit, n)`` of all words."""
     counts = checkpoint(count_words(docs))
     single = (F.col("n") >= LEAST) & (F.col("unit") != END_UNIT)
-    own = counts.where(single).toPandas().sort_values("word")
-    words, n, endings = (own[c].to_numpy(np.int64) for c in ("word", "n", "unit"))
-    runs = checkpoint(as_units(docs, docs.sparkSession.sparkContext.broadcast(words)))
+    words, n, endings = single_words(counts.where(single))
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    runs = checkpoint(as_units(docs, shared))
+    shared.destroy()
     of, between = learn_classes(runs, n, endings)
 
     # Tokens and distinct words of each class.

@@ -137,3 +137,11 @@ def test_classifier_judges_unseen_hosts():
     right = [(chance(host, path) >= urls.BLOCK_FROM) == label for host, path, label in unseen]
     assert sum(right) > 0.95 * len(unseen) > 100
     assert sum(r for r, (*_, label) in zip(right, unseen) if label) > 0.8 * sum(label for *_, label in unseen)
+
+
+def test_vocabulary_comes_sorted_in_packed_arrays(spark):
+    rows = [(7 - 3 * i, i % 300, i + 5) for i in range(1000)]
+    found = perplexity.single_words(spark.createDataFrame(rows, "word bigint, unit int, n bigint").repartition(7))
+    assert [(int(w), int(e), int(n)) for w, n, e in zip(*found)] == sorted(rows)
+    assert sum(a.nbytes for a in found) == 18 * len(rows)
+    assert [len(a) for a in perplexity.single_words(spark.createDataFrame([], "word bigint, unit int, n bigint"))] == [0, 0, 0]
