@@ -116,3 +116,15 @@ def test_the_best_family_alone_sees_the_test_rows(spark, tiny_dir):
     assert scores["a"] is None and scores[best] == max(s for s in scores.values() if s is not None)
     assert [f for f, _, is_best, *_ in report if is_best] == [best] and best != "d"
     assert all((f1 is not None) == is_best for _, _, is_best, f1, _ in report)
+
+
+def test_linked_records_are_added_up_without_sorting_the_pairs(spark):
+    # People made up for the test: two customers agree with the first one equally well.
+    left = spark.sql("SELECT struct(a) AS who, r FROM VALUES (1, 1), (2, 1), (9, 2), (5, 7) AS t(a, r)")
+    right = spark.sql("SELECT struct(a, b) AS whom, r, plate FROM VALUES (1, 1, 1, 'B'), (1, 2, 1, 'A'), (2, 1, 1, 'C'), (3, 1, 2, 'D') AS t(a, b, r, plate)")
+    levels = {"a": ((F.col("who.a") == F.col("whom.a")).cast("int"), 2)}
+    found = linkage.likeliest_matches(left, right, ["r"], levels, "plate")
+    got = {r["who"]["a"]: (r["plate"], r["probability"]) for r in found.collect()}
+    assert {a: plate for a, (plate, _) in got.items()} == {1: "A", 2: "C", 9: "D"}
+    assert all(0 <= p <= 1 for _, p in got.values()) and got[1][1] < got[2][1]
+    assert "min(struct(" not in found._jdf.queryExecution().optimizedPlan().toString()
