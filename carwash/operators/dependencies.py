@@ -9,19 +9,26 @@ yet ruled out. Spark groups the rows by each candidate: wherever a group differs
 that the group shares don't determine it, which rules out many sets at once. The search ends when every candidate has
 withstood all rows. All pairs of a bounded number of rows rule out most sets before the first pass; they decide nothing else.
 
+Rows that agree in a set agree in each of its columns. So the rows are dealt by one column of many values, and every
+candidate that holds this column is tested where the rows then lie: one shuffle of the rows serves all of them. Sets of
+columns with few values have few groups, which are formed before anything is shuffled.
+
 Values are compared by 64-bit hashes. The driver holds a few numbers per set of columns (2^n for n columns), whatever the number of rows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_ROWS = 1500
 SETS_AT_ONCE = 100
+MANY_VALUES = 10_000  # rows are dealt by columns with at least about this many values
 KEY = "*"
 
 
@@ -82,9 +89,10 @@ def minimal_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(some) > 1:
         held = np.array([[v is not None for v in r] for r in some])
         ruled.add(*_pairs(np.array([[v or 0 for v in r] for r in some]), held))
+    values = list(rows.agg(*[F.approx_count_distinct(n) for n in names]).first())
     tested: set[int] = set()
     while todo := sorted({s for s, _ in ruled.minimal()} - tested)[:SETS_AT_ONCE]:
-        found = _violations(rows, names, todo)
+        found = _violations(rows, names, values, todo)
         tested.update(todo)
         if found:
             ruled.add(*(np.array(x, np.int64) for x in zip(*found)))
@@ -97,22 +105,41 @@ def minimal_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(result, "determinant string, dependent string")
 
 
-def _violations(rows: DataFrame, names: Sequence[str], sets: Sequence[int]) -> list[tuple[int, int]]:
-    """``(shared, differing)`` masks of the groups that any of the sets leaves with several rows, one per ``shared``."""
-    keys = []
+def _violations(rows: DataFrame, names: Sequence[str], values: Sequence[int], sets: Sequence[int]) -> list[tuple[int, int]]:
+    """``(shared, differing)`` masks of the groups that any of the sets leaves with several rows.
+
+    ``values`` tells about how many different values each column has.
+    """
+    alike: dict[int | None, list[int]] = defaultdict(list)
     for chosen in sets:
-        own = [F.col(n) for i, n in enumerate(names) if chosen >> i & 1]
-        complete = F.lit(True)
-        for column in own:
-            complete = complete & column.isNotNull()
-        keys.append(F.when(complete, F.xxhash64(F.lit(chosen), *own)))
-    dealt = rows.select(*names, F.explode(F.array(*keys)).alias("key")).where(F.col("key").isNotNull())
-    facts = [f(n).alias(f"{n}_{f.__name__}") for n in names for f in (F.min, F.max, F.count)]
-    groups = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *facts).where("n > 1")
-    shared, differing = F.lit(0), F.lit(0)
-    for i, n in enumerate(names):
+        widest = max((i for i in range(len(names)) if chosen >> i & 1), key=lambda i: values[i], default=None)
+        alike[None if widest is None or values[widest] < MANY_VALUES else widest].append(chosen)
+    found = []
+    for column, group in alike.items():
+        dealt = rows
+        if column is not None:
+            dealt = rows.where(F.col(names[column]).isNotNull()).repartition(names[column])
+            if len(group) > 1:
+                dealt = dealt.persist()
+                dealt.count()  # once the rows lie there, no group has to be shuffled
+        masks = reduce(DataFrame.unionAll, [_shared_and_differing(dealt, names, chosen) for chosen in group])
+        found += [tuple(r) for r in masks.groupBy("shared").agg(F.bit_or("differing")).collect()]
+        if dealt is not rows:
+            dealt.unpersist()
+    return found
+
+
+def _shared_and_differing(rows: DataFrame, names: Sequence[str], chosen: int) -> DataFrame:
+    """What the rows of each group share and differ in, for the groups of several rows that agree in the chosen columns."""
+    own = [n for i, n in enumerate(names) if chosen >> i & 1]
+    others = [(i, n) for i, n in enumerate(names) if not chosen >> i & 1]
+    gaps = reduce(Column.bitwiseOR, [F.when(F.col(n).isNull(), 1 << i).otherwise(0) for i, n in others], F.lit(0))
+    facts = [f(n).alias(f"{n}_{f.__name__}") for _, n in others for f in (F.min, F.max)]
+    groups = rows.dropna(subset=own) if own else rows
+    groups = groups.groupBy(*own).agg(F.count(F.lit(1)).alias("n"), F.bit_or(gaps).alias("gaps"), *facts).where("n > 1")
+    shared, differing = F.lit(chosen), F.lit(0)
+    for i, n in others:
         low, high = F.col(f"{n}_min"), F.col(f"{n}_max")
-        shared = shared + F.when((low == high) & (F.col(f"{n}_count") == F.col("n")), 1 << i).otherwise(0)
+        shared = shared + F.when((low == high) & (F.col("gaps").bitwiseAND(1 << i) == 0), 1 << i).otherwise(0)
         differing = differing + F.when(low != high, 1 << i).otherwise(0)
-    masks = groups.select(shared.alias("shared"), differing.alias("differing")).groupBy("shared").agg(F.bit_or("differing").alias("differing"))
-    return [tuple(r) for r in masks.collect()]
+    return groups.select(shared.alias("shared"), differing.alias("differing"))

@@ -75,6 +75,27 @@ def test_exactly_the_minimal_dependencies(spark, monkeypatch, n_rows, first):
     assert got == plain_dependencies(rows, columns)
 
 
+def test_one_shuffle_serves_all_sets_with_a_column_of_many_values(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "MANY_VALUES", 4)
+    monkeypatch.setattr(dependencies, "FIRST_ROWS", 2)
+    plans, test = [], dependencies._shared_and_differing
+
+    def noted(rows, names, chosen):
+        found = test(rows, names, chosen)
+        if rows.is_cached and chosen & 0b10001:  # holds a or e
+            plans.append(found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return found
+
+    monkeypatch.setattr(dependencies, "_shared_and_differing", noted)
+    rng = random.Random(3)
+    rows = [(rng.choice([None, *range(30)]), rng.randrange(3), rng.randrange(2), rng.choice([None, 1, 2])) for _ in range(70)]
+    rows = [(*r, (r[0] or 0) * 2 + r[1]) for r in rows]
+    columns = ["a", "b", "c", "d", "e"]
+    got = sorted(map(tuple, dependencies.minimal_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int, e int"), columns).collect()))
+    assert got == plain_dependencies(rows, columns)
+    assert any("HashAggregate" in p for p in plans) and not any("Exchange" in p for p in plans)
+
+
 def test_three_clouds_are_three_segments(spark):
     rng = random.Random(0)
     rows = [(i, x + rng.random(), x * y + rng.random()) for i, (x, y) in enumerate([(0, 0)] * 60 + [(10, 1)] * 40 + [(10, -1)] * 20)]
